@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.sql import register_scoring_functions
-from aerolake.operators import city, pivot, snapshots, star, wide
+from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
 from aerolake.plans.storage import job_warehouse
 from aerolake.sources import tables
 
@@ -139,3 +139,170 @@ def city_hour_aqi(spark: SparkSession, root: str) -> DataFrame:
     wh.write_dated(city.city_hour_aqi(_star(spark, root)), "agg_city_fact_hour_level", ts_column="measurement_time")
     return wh.read_dated("agg_city_fact_hour_level", [
         "measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS, "prominent_pollutant", "aqi"])
+
+
+# --- line-mode feed ----------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return tables.station_readings(spark, root)
+
+
+def _readings_wide(spark: SparkSession, root: str) -> DataFrame:
+    return readings.readings_wide(_lines(spark, root))
+
+
+def _readings_city_hour(spark: SparkSession, root: str) -> DataFrame:
+    return readings.readings_city_hour(_readings_wide(spark, root))
+
+
+def pivot_pollutants(spark: SparkSession, root: str) -> DataFrame:
+    """All reading lines pivoted to one row per hour and place, averages kept as text."""
+    return pivot.pivot_pollutants(_lines(spark, root))
+
+
+def sentinel_to_int(spark: SparkSession, root: str) -> DataFrame:
+    """The text-to-integer rule applied to every line's minimum, maximum and average."""
+    return readings.sentinel_to_int(_lines(spark, root))
+
+
+def readings_latest_file(spark: SparkSession, root: str) -> DataFrame:
+    """Reading lines of each hour's newest file only."""
+    return readings.readings_latest_file(_lines(spark, root))
+
+
+def readings_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Scored station-hours of the line-mode feed."""
+    return _readings_wide(spark, root)
+
+
+def readings_city_hour(spark: SparkSession, root: str) -> DataFrame:
+    """City-hour means and scores over the line-mode feed."""
+    return _readings_city_hour(spark, root)
+
+
+def readings_star(spark: SparkSession, root: str) -> DataFrame:
+    """Star schema of the line-mode feed: writes both dimensions and the fact; returns the fact."""
+    wh = job_warehouse(spark, "readings_star", root)
+    pivoted = readings.readings_pivoted(_lines(spark, root))
+    wh.write(star.date_dim(pivoted, ordered=False), "date_dim")
+    wh.write(star.location_dim(pivoted, ordered=False), "location_dim")
+    wh.write_dated(star.fact_with_time(pivoted), "air_quality_fact", keep_ts=False)
+    return wh.read_dated("air_quality_fact", list(star.FACT_COLUMNS))
+
+
+def station_latest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's most recent scored hour."""
+    return reports.station_latest_status(_readings_wide(spark, root))
+
+
+def city_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Station AQI summarised per city and day."""
+    return reports.city_daily_aqi(_readings_wide(spark, root))
+
+
+def state_hour_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Scored station-hours rolled up to state and hour."""
+    return reports.state_hour_aqi(_readings_wide(spark, root))
+
+
+def top_cities_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Ten cities with the highest city AQI per hour, ties kept."""
+    return reports.top_cities_hour(_readings_city_hour(spark, root))
+
+
+def top_stations_day(spark: SparkSession, root: str) -> DataFrame:
+    """Five stations with the highest daily peak AQI per day, ties kept."""
+    return reports.top_stations_day(_readings_wide(spark, root))
+
+
+def prominent_share_city_month(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pollutant is prominent per city and month."""
+    return reports.prominent_share_city_month(_readings_wide(spark, root))
+
+
+def national_hour_summary(spark: SparkSession, root: str) -> DataFrame:
+    """National picture per hour."""
+    return reports.national_hour_summary(_readings_wide(spark, root))
+
+
+def rolling_24h_city_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 24-hour mean of city AQI."""
+    return reports.rolling_24h_city_aqi(_readings_city_hour(spark, root))
+
+
+def diurnal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean readings and AQI by city and hour of day."""
+    return reports.diurnal_profile(_readings_wide(spark, root))
+
+
+def city_month_aqi_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated AQI percentiles of scored station-hours per city and month."""
+    return reports.city_month_aqi_percentiles(_readings_wide(spark, root))
+
+
+def state_day_station_count_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct stations reporting per state and day."""
+    return reports.state_day_station_count_approx(_lines(spark, root))
+
+
+def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings reported twice with different values in one file and hour."""
+    return audits.conflicting_readings(_lines(spark, root))
+
+
+def unknown_pollutant_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with pollutant ids the scoring does not know, by id."""
+    return audits.unknown_pollutant_ids(_lines(spark, root))
+
+
+def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of each station's data per day."""
+    lines = _lines(spark, root)
+    return audits.station_day_coverage(lines, readings.readings_wide(lines))
+
+
+def missing_station_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of network hours in which a station sent nothing."""
+    return audits.missing_station_hours(_lines(spark, root))
+
+
+def place_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Places written in more than one spelling."""
+    return audits.place_spelling_variants(_lines(spark, root))
+
+
+def readings_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Line-mode files that arrived over a day late, whether they won, stations they dropped."""
+    return audits.readings_late_files(_lines(spark, root))
+
+
+def station_month_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly reading statistics per station and pollutant."""
+    return audits.station_month_stats(_lines(spark, root))
+
+
+# --- bronze audits -------------------------------------------------------------------------------------
+
+def bronze_replays(spark: SparkSession, root: str) -> DataFrame:
+    """Files loaded into bronze more than once."""
+    return audits.bronze_replays(tables.raw_snapshots(spark, root))
+
+
+def redelivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Hours delivered more than once: each file's records, stations and whether it won."""
+    return audits.redelivery_audit(tables.raw_snapshots(spark, root))
+
+
+def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how late files arrive and how long loading takes."""
+    return audits.delivery_latency(tables.raw_snapshots(spark, root))
+
+
+def record_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze documents whose declared total differs from their record count."""
+    return audits.record_count_mismatch(tables.raw_snapshots(spark, root))
+
+
+def shared_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates carrying more than one place name."""
+    return audits.shared_coordinates(_silver_pivoted(spark, root))
