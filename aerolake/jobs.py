@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.functions.sql import register_scoring_functions
 from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
 from aerolake.plans.storage import job_warehouse
-from aerolake.sources import tables
+from aerolake.sources import landing, tables
+from aerolake.sources.bronze import LOADED_COLUMNS, BronzeTable
 
 
 # --- bronze to silver ----------------------------------------------------------------------
@@ -306,3 +307,56 @@ def record_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def shared_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Coordinates carrying more than one place name."""
     return audits.shared_coordinates(_silver_pivoted(spark, root))
+
+
+# --- landed files and the bronze load ----------------------------------------------------------------
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    return landing.read_listing(spark, tables.table_path(root, tables.SNAPSHOT_FILES))
+
+
+def _landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landed_documents(landing.distinct_files(_listing(spark, root)))
+
+
+def json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file split into its JSON documents; unparsable files keep one NULL row."""
+    return landing.json_scan(_landed_documents(spark, root))
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file once, with size, modified time and whether bronze holds it."""
+    return landing.file_manifest(tables.snapshot_files(spark, root), tables.raw_snapshots(spark, root))
+
+
+def file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage of every parsable landed document: file, position, content hash, byte length."""
+    return landing.file_lineage(_landed_documents(spark, root))
+
+
+def envelope_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot hour, declared total, version and record count of each landed document."""
+    return landing.envelope_extract(_landed_documents(spark, root))
+
+
+def load_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files the bronze load must refuse, with the first reason."""
+    return landing.load_quarantine(_landed_documents(spark, root))
+
+
+def bronze_row_id(spark: SparkSession, root: str) -> DataFrame:
+    """Stable 64-bit ids of the documents of accepted landed files."""
+    return landing.bronze_row_ids(_landed_documents(spark, root))
+
+
+def bronze_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append new, valid landed files to bronze and quarantine refused ones.
+
+    Bronze here is the catalog's ``raw_snapshots`` (read-only base) plus the
+    batches this job appends under its warehouse.  Returns every document this
+    load appended; a rerun appends nothing and returns the same rows.
+    """
+    wh = job_warehouse(spark, "bronze_load", root)
+    bronze = BronzeTable(spark, wh.path("bronze"), base=tables.raw_snapshots(spark, root))
+    bronze.load(_listing(spark, root), quarantine_path=wh.path("quarantine"))
+    return bronze.appended().select(*LOADED_COLUMNS)
