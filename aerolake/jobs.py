@@ -9,13 +9,19 @@ wrote, so the result has no lineage back into the computation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.functions.sql import register_scoring_functions
 from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
 from aerolake.plans.storage import job_warehouse
 from aerolake.sources import landing, tables
-from aerolake.sources.bronze import LOADED_COLUMNS, BronzeTable
+from aerolake.sources.bronze import BRONZE_COLUMNS, LOADED_COLUMNS, BronzeTable, new_accepted_rows
+from aerolake.plans import rebuild
+from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, WIDE, Layers, on_dates
+from aerolake.operators.quality import quality_report as _quality_report
 
 
 # --- bronze to silver ----------------------------------------------------------------------
@@ -360,3 +366,86 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     bronze = BronzeTable(spark, wh.path("bronze"), base=tables.raw_snapshots(spark, root))
     bronze.load(_listing(spark, root), quarantine_path=wh.path("quarantine"))
     return bronze.appended().select(*LOADED_COLUMNS)
+
+
+# --- layered rebuilds and merges -----------------------------------------------------------------------
+
+BACKFILL_START_CONF = "aerolake.backfill.start"
+BACKFILL_END_CONF = "aerolake.backfill.end"
+
+
+def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed files into bronze, then rebuild silver, wide, dimensions, fact and city-hours.
+
+    Returns the rebuilt wide table.  Running it again appends nothing and
+    rewrites every table with the same rows.
+    """
+    wh = job_warehouse(spark, "full_rebuild", root)
+    bronze = BronzeTable(spark, wh.path("bronze"), base=tables.raw_snapshots(spark, root))
+    layers = Layers(wh)
+    rebuild.full_rebuild(bronze, _listing(spark, root), layers, wh.path("quarantine"))
+    return layers.wide()
+
+
+def _date(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+def date_range_backfill(spark: SparkSession, root: str, start: str | dt.date | None = None,
+                        end: str | dt.date | None = None) -> DataFrame:
+    """Rebuild the derived tables for an inclusive range of snapshot dates only.
+
+    The range comes from the arguments, else from the session settings
+    ``aerolake.backfill.start`` / ``aerolake.backfill.end`` (ISO dates), else
+    2024-03-01 to 2024-06-30.  When nothing is published yet the tables are
+    built once first.  Returns the wide rows of the range.
+    """
+    first = _date(start or spark.conf.get(BACKFILL_START_CONF, None) or "2024-03-01")
+    last = _date(end or spark.conf.get(BACKFILL_END_CONF, None) or "2024-06-30")
+    wh = job_warehouse(spark, "date_range_backfill", root)
+    layers = Layers(wh)
+    raw = tables.raw_snapshots(spark, root)
+    if not wh.exists(WIDE):
+        layers.rebuild(raw)
+    rebuild.backfill(layers, raw, first, last)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return layers.wide().where(on_dates(F.col("index_record_ts"), days))
+
+
+def fact_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge newly landed files into the published fact and dimensions, touched dates only.
+
+    Publishes from ``raw_snapshots`` first when nothing is published yet.
+    Returns the merged fact table; rerunning changes nothing.
+    """
+    wh = job_warehouse(spark, "fact_merge", root)
+    raw = tables.raw_snapshots(spark, root)
+    bronze = BronzeTable(spark, wh.path("bronze"), base=raw)
+    layers = Layers(wh)
+    if not wh.exists(FACT):
+        layers.rebuild(bronze.all())
+    rebuild.merge_landed(bronze, _listing(spark, root), layers, wh.path("quarantine"))
+    return layers.fact()
+
+
+def late_redelivery(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hours that late corrections in the landed files change, and how."""
+    raw = tables.raw_snapshots(spark, root).select(*BRONZE_COLUMNS)
+    after = raw.unionByName(new_accepted_rows(_listing(spark, root), raw))
+    return rebuild.late_redelivery(raw, after)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the tables from ``raw_snapshots`` and reports twelve health counts over them."""
+    wh = job_warehouse(spark, "quality_report", root)
+    layers = Layers(wh)
+    raw = tables.raw_snapshots(spark, root)
+    layers.rebuild(raw)
+    return _quality_report(
+        raw,
+        wh.read_dated(SILVER_LONG, list(snapshots.SILVER_LONG_COLUMNS)),
+        layers.pivoted(),
+        wh.read(DATE_DIM),
+        wh.read(LOCATION_DIM),
+        wh.read_dated(FACT, ["aqi_id", "date_id", "location_id"]),
+    )

@@ -35,7 +35,8 @@ _STATION_RECORDS = T.StructType([T.StructField("records", T.ArrayType(T.StructTy
 ])))])
 
 
-def _records(json_col: str = "json_data") -> F.Column:
+def station_records(json_col: str = "json_data") -> F.Column:
+    """The records array of a document, with station and coordinate text only."""
     return F.from_json(F.col(json_col), _STATION_RECORDS).getField("records")
 
 
@@ -81,8 +82,8 @@ def redelivery_audit(raw: DataFrame) -> DataFrame:
     """For hours delivered by two or more files: each file's size and whether it won."""
     docs = raw.where(F.col("index_record_ts").isNotNull()).select(
         "index_record_ts", "_stg_file_name", "_stg_file_load_ts",
-        F.size(_records()).cast("bigint").alias("records"),
-        _distinct_stations(_records()).alias("stations"),
+        F.size(station_records()).cast("bigint").alias("records"),
+        _distinct_stations(station_records()).alias("stations"),
     )
     files = docs.groupBy("index_record_ts", "_stg_file_name", "_stg_file_load_ts").agg(
         F.max("records").alias("records"), F.max("stations").alias("stations"))
@@ -123,7 +124,7 @@ def record_count_mismatch(raw: DataFrame) -> DataFrame:
     """Bronze documents whose declared total differs from their records array length."""
     winners = latest_snapshot(raw).select(F.col("id").alias("w_id"))
     docs = raw.select("id", "index_record_ts", "_stg_file_name", "record_count",
-                      F.size(_records()).cast("bigint").alias("n_records"))
+                      F.size(station_records()).cast("bigint").alias("n_records"))
     docs = docs.where(~F.col("record_count").eqNullSafe(F.col("n_records")))
     flagged = docs.join(checked_small_side(winners), F.col("id") == F.col("w_id"), "left")
     return flagged.select("id", "index_record_ts", "_stg_file_name", "record_count", "n_records",

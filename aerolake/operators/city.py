@@ -65,6 +65,8 @@ def rounded_means_select(keys: str, source: str, count_as: str | None = None) ->
             f"{_S.aqi()} AS aqi FROM (SELECT {keys}{count_inner}, {means} FROM {source} GROUP BY {keys})")
 
 
-CITY_HOUR_AQI_SQL = STAR_WITH + rounded_means_select(
+CITY_HOUR_AQI_SELECT = rounded_means_select(
     "measurement_time, country, state, city",
     "(SELECT date_trunc('hour', measurement_time) AS measurement_time, * EXCLUDE (measurement_time) FROM star_join)")
+
+CITY_HOUR_AQI_SQL = STAR_WITH + CITY_HOUR_AQI_SELECT

@@ -119,12 +119,17 @@ FROM (
 WHERE rn = 1
 """
 
-WINNING_DOCUMENTS_CTE = f"""winning_documents AS (
+def winning_documents_cte(source: str) -> str:
+    """CTE ``winning_documents``: the winning row per hour of a bronze relation."""
+    return f"""winning_documents AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, {_S.winner_rank('index_record_ts')} AS rn
-    FROM raw_snapshots WHERE index_record_ts IS NOT NULL)
+    FROM {source} WHERE index_record_ts IS NOT NULL)
   WHERE rn = 1)"""
 
+
+WINNING_DOCUMENTS_CTE = winning_documents_cte("raw_snapshots")
+
 SILVER_LONG_CTE = f"""silver_long AS (
   SELECT index_record_ts, {_S.record_columns('rec')},
          _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts
