@@ -56,12 +56,17 @@ def date_spans(dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
     return spans
 
 
+def ntz_literal(value: dt.datetime) -> F.Column:
+    """A ``timestamp_ntz`` literal, independent of the session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def on_dates(ts: F.Column, dates: list[dt.date]) -> F.Column:
     """Predicate: ``ts`` falls on one of ``dates``, as timestamp ranges the scan can use."""
     cond = F.lit(False)
     for first, last in date_spans(dates):
-        start = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-        stop = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        start = ntz_literal(dt.datetime.combine(first, dt.time()))
+        stop = ntz_literal(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
         cond = cond | ((ts >= start) & (ts < stop))
     return cond
 
