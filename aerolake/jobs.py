@@ -122,7 +122,8 @@ def air_quality_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> DataFrame:
-    pivoted = _silver_pivoted(spark, root)
+    # The fact and both dimensions read the same pivoted rows; keep them once.
+    pivoted = _silver_pivoted(spark, root).persist()
     return star.star_join(
         star.air_quality_fact(pivoted),
         star.date_dim(pivoted, ordered=False),
