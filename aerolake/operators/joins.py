@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.plans.storage import ensure_checkpoint_dir
+
 # Upper bound on the estimated in-memory size of a broadcast side.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _CONF_KEY = "aerolake.broadcast.maxBytes"
@@ -38,11 +40,14 @@ def broadcast_limit(df: DataFrame) -> int:
 def checked_small_side(small: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Return ``small`` marked for broadcast when its measured size fits, else as is.
 
-    The side is persisted and counted once; the count is a cheap job over a
-    narrow projection, and the persisted data is reused by the join.
+    The side is materialised once with a reliable checkpoint (in the session's
+    checkpoint folder), so it is computed a single time, survives the loss of
+    executors, and is never confused with a later read of tables that have
+    changed since.  Counting the checkpointed rows is then cheap.
     """
     limit = limit_bytes if limit_bytes is not None else broadcast_limit(small)
-    small = small.persist()
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     rows = small.count()
     if rows * _row_bytes(small) <= limit:
         return F.broadcast(small)

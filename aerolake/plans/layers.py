@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators import city, pivot, snapshots, star, wide
-from aerolake.plans.storage import PARTITION_COLUMN, Warehouse
+from aerolake.plans.storage import PARTITION_COLUMN, Warehouse, ensure_checkpoint_dir
 
 SILVER_LONG = "clean_aqi"
 SILVER_PIVOTED = "clean_flattened_aqi"
@@ -145,7 +145,8 @@ class Layers:
             return []
         dates = sorted(set(dates))
         self._write_dated_layers(bronze.where(on_dates(F.col("index_record_ts"), dates)), dates)
-        chosen = self._write_dimensions().persist()
+        ensure_checkpoint_dir(self.wh.spark)
+        chosen = self._write_dimensions().checkpoint(eager=True)
         city_dates = set(dates)
         if self.wh.exists(CHOSEN_LOCATIONS):
             previous = self.wh.read(CHOSEN_LOCATIONS)
@@ -154,6 +155,5 @@ class Layers:
             using = self.wh.read(FACT).join(changed, "location_id", "left_semi").select(PARTITION_COLUMN).distinct()
             city_dates.update(r[PARTITION_COLUMN] for r in using.collect())
         self.wh.write(chosen, CHOSEN_LOCATIONS)
-        chosen.unpersist()
         self._write_city_hour(sorted(city_dates))
         return sorted(city_dates)
