@@ -145,18 +145,20 @@ def shared_coordinates(pivoted: DataFrame) -> DataFrame:
 # --- line-mode feed ----------------------------------------------------------------------------------
 
 def conflicting_readings(lines: DataFrame) -> DataFrame:
-    """Readings reported more than once with different values in one file and hour."""
+    """Readings reported more than once with different values in one file and hour.
+
+    One partially aggregated shuffle; the set collected per group holds the
+    distinct texts of one station's pollutant in one file, small by nature.
+    """
     keys = ["_stg_file_name", "index_record_ts", "station", "latitude", "longitude", "pollutant_id"]
-    texts = lines.where(F.col("pollutant_avg").isNotNull()).select(*keys, "pollutant_avg").distinct()
     numeric = F.when(F.col("pollutant_avg") == F.lit("NA"), F.lit(0.0)).otherwise(
         F.col("pollutant_avg").try_cast("double"))
-    grouped = texts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list("pollutant_avg")).alias("values"),
+    grouped = lines.where(F.col("pollutant_avg").isNotNull()).groupBy(*keys).agg(
+        F.array_sort(F.collect_set("pollutant_avg")).alias("values"),
         F.max("pollutant_avg").alias("text_max"),
         F.max(numeric).cast("double").alias("numeric_max"),
     )
-    return grouped.where(F.col("n") >= 2).drop("n")
+    return grouped.where(F.size("values") >= 2)
 
 
 def unknown_pollutant_ids(lines: DataFrame) -> DataFrame:
