@@ -283,7 +283,7 @@ def station_month_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 _KNOWN_IDS_SQL = ", ".join(f"'{p}'" for p in KNOWN_POLLUTANT_IDS)
 _UNKNOWN_SQL = f"(pollutant_id IS NULL OR pollutant_id NOT IN ({_KNOWN_IDS_SQL}))"

@@ -44,7 +44,7 @@ def city_hour_aqi(star: DataFrame) -> DataFrame:
     return score_rounded_means(means, ["measurement_time", "country", "state", "city"])
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 CITY_HOUR_AVERAGES_SQL = STAR_WITH + """
 SELECT date_trunc('hour', measurement_time) AS measurement_hour, country, state, city,

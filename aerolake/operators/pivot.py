@@ -47,7 +47,7 @@ def silver_pivoted(long_rows: DataFrame) -> DataFrame:
     return clean_pivot(pivot_pollutants(long_rows))
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 SILVER_PIVOTED_CTE = f"""silver_pivoted AS (
   SELECT index_record_ts, country, replace(state, '_', ' ') AS state, city, station, latitude, longitude,

@@ -57,7 +57,7 @@ def quality_report(bronze: DataFrame, silver_long: DataFrame, silver_pivoted: Da
     return out
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 _CHECK_SQL = {
     "bronze_rows": "SELECT count(*) FROM raw_snapshots",

@@ -80,7 +80,7 @@ def sentinel_to_int(lines: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 READINGS_LATEST_FILE_CTE = f"""readings_latest_file AS (
   SELECT l.* FROM station_readings l

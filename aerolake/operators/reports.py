@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.timestamps import epoch_micros
-from aerolake.operators import sqltext as _S
 from aerolake.operators.readings import READINGS_CITY_WITH, READINGS_WITH
 
 STATION_KEYS = ["station", "latitude", "longitude"]
@@ -169,7 +168,7 @@ def state_day_station_count_approx(lines: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 _SCORED_STATS_SQL = (
     "CAST(count(*) AS BIGINT) AS station_hours, CAST(count(*) FILTER (WHERE aqi > 0) AS BIGINT) AS scored_hours, "

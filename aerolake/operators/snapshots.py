@@ -107,7 +107,7 @@ def silver_long(raw: DataFrame) -> DataFrame:
     return flat.select(*SILVER_LONG_COLUMNS)
 
 
-# --- reference SQL (embedded SQL engine over the feed tables) -----------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 LATEST_SNAPSHOT_SQL = f"""
 SELECT index_record_ts, id, _stg_file_name, _stg_file_load_ts, CAST(candidates AS BIGINT) AS candidates

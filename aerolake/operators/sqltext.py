@@ -1,4 +1,4 @@
-"""Expression text for the reference SQL kept beside each query.
+"""Expression text for the SQL statements kept beside each query.
 
 Several queries carry a plain-SQL statement of what they return, written for
 an embedded SQL engine (DuckDB dialect) over the same feed tables registered

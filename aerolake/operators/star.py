@@ -102,7 +102,7 @@ def star_join(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFr
     )
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 DATE_DIM_CTE = f"""date_dim AS (
   SELECT {_S.date_key('measurement_time')} AS date_id, measurement_time, {_S.calendar('measurement_time', True)}

@@ -41,7 +41,7 @@ def aqi_criteria(pivoted: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ---------------------------------------------------------------------------------
+# --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 
 def wide_select(source: str) -> str:
