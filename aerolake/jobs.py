@@ -371,8 +371,8 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --- layered rebuilds and merges -----------------------------------------------------------------------
 
-BACKFILL_START_CONF = "aerolake.backfill.start"
-BACKFILL_END_CONF = "aerolake.backfill.end"
+BACKFILL_START_CONF = "spark.aerolake.backfill.start"
+BACKFILL_END_CONF = "spark.aerolake.backfill.end"
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +397,7 @@ def date_range_backfill(spark: SparkSession, root: str, start: str | dt.date | N
     """Rebuild the derived tables for an inclusive range of snapshot dates only.
 
     The range comes from the arguments, else from the session settings
-    ``aerolake.backfill.start`` / ``aerolake.backfill.end`` (ISO dates), else
+    ``spark.aerolake.backfill.start`` / ``spark.aerolake.backfill.end`` (ISO dates), else
     2024-03-01 to 2024-06-30.  When nothing is published yet the tables are
     built once first.  Returns the wide rows of the range.
     """

@@ -17,7 +17,7 @@ from aerolake.plans.storage import ensure_checkpoint_dir
 
 # Upper bound on the estimated in-memory size of a broadcast side.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_CONF_KEY = "aerolake.broadcast.maxBytes"
+_CONF_KEY = "spark.aerolake.broadcast.maxBytes"
 
 
 # Estimated bytes per value; strings are keys and names here, rarely long.

@@ -93,21 +93,19 @@ class Layers:
     def city_hour(self) -> DataFrame:
         return self.wh.read_dated(CITY_HOUR, CITY_HOUR_COLUMNS)
 
-    def pivoted(self) -> DataFrame:
-        return self.wh.read_dated(SILVER_PIVOTED, ["index_record_ts", *pivot.PIVOT_KEYS[1:], *pivot.READING_COLUMNS])
+    def pivoted(self, dates: list[dt.date] | None = None) -> DataFrame:
+        return self.wh.read_dated(SILVER_PIVOTED, ["index_record_ts", *pivot.PIVOT_KEYS[1:], *pivot.READING_COLUMNS],
+                                  dates)
 
     # builds ------------------------------------------------------------------------------------------
     def _write_dated_layers(self, bronze: DataFrame, dates: list[dt.date] | None) -> None:
         """Silver, wide and fact; all dates (overwrite) or only ``dates`` (dynamic overwrite)."""
         dynamic = dates is not None
 
-        def stored(df: DataFrame) -> DataFrame:
-            return df.where(on_dates(F.col("index_record_ts"), dates)) if dynamic else df
-
         self.wh.write_dated(snapshots.silver_long(bronze), SILVER_LONG, dynamic=dynamic)
-        long_rows = stored(self.wh.read_dated(SILVER_LONG, list(snapshots.SILVER_LONG_COLUMNS)))
+        long_rows = self.wh.read_dated(SILVER_LONG, list(snapshots.SILVER_LONG_COLUMNS), dates)
         self.wh.write_dated(pivot.silver_pivoted(long_rows), SILVER_PIVOTED, dynamic=dynamic)
-        pivoted = stored(self.pivoted())
+        pivoted = self.pivoted(dates)
         self.wh.write_dated(wide.gold_wide(pivoted), WIDE, dynamic=dynamic)
         self.wh.write_dated(star.fact_with_time(pivoted), FACT, dynamic=dynamic, keep_ts=False)
 
@@ -139,7 +137,9 @@ class Layers:
     def refresh(self, bronze: DataFrame, dates: list[dt.date]) -> list[dt.date]:
         """Recompute the dated tables for ``dates`` from ``bronze``; rebuild dimensions.
 
-        Returns every date whose city-hours were recomputed.
+        ``bronze`` may already be limited to those dates (see ``BronzeTable.all``);
+        it is filtered again with timestamp ranges that reach the scan.  Returns
+        every date whose city-hours were recomputed.
         """
         if not dates:
             return []

@@ -8,7 +8,7 @@ adaptive execution splits large dates and merges small ones, so one busy date
 neither lands in a single task nor leaves thousands of tiny files.
 
 The warehouse folder must be shared by every executor.  It is taken from the
-session: ``aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  Only
+session: ``spark.aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  Only
 when neither is set (a local session, a test) is a private folder made.
 """
 
@@ -21,7 +21,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WAREHOUSE_CONF = "aerolake.warehouse.dir"
+WAREHOUSE_CONF = "spark.aerolake.warehouse.dir"
 PARTITION_COLUMN = "snapshot_date"
 
 
@@ -93,8 +93,11 @@ class Warehouse:
         writer.parquet(self.path(table))
         return self.path(table)
 
-    def read_dated(self, table: str, columns: list[str] | None = None) -> DataFrame:
+    def read_dated(self, table: str, columns: list[str] | None = None, dates: list | None = None) -> DataFrame:
+        """Read a dated table; with ``dates``, only those partitions are listed and scanned."""
         df = self.read(table)
+        if dates is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(*dates))
         return df.select(*columns) if columns else df.drop(PARTITION_COLUMN)
 
 

@@ -42,8 +42,12 @@ class ReadingsStore:
         dated.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(
             os.path.join(self.lines_path, f"load_batch={batch}"))
 
-    def lines(self) -> DataFrame:
-        return self.spark.read.schema(READINGS_SCHEMA).parquet(self.lines_path).select(*READINGS_SCHEMA.fieldNames())
+    def lines(self, days: list | None = None) -> DataFrame:
+        """Stored lines; with ``days``, only those ``snapshot_date`` partitions are read."""
+        df = self.spark.read.parquet(self.lines_path)
+        if days is not None:
+            df = df.where(F.col(DATE_COLUMN).isin(*days))
+        return df.select(*READINGS_SCHEMA.fieldNames())
 
     def wide(self) -> DataFrame:
         return self.spark.read.parquet(self.wide_path).select(*WIDE_COLUMNS)
@@ -53,7 +57,7 @@ class ReadingsStore:
         if not hours:
             return
         days = sorted({h.date() for h in hours})
-        lines = self.lines().where(on_dates(F.col("index_record_ts"), days)).where(
+        lines = self.lines(days).where(on_dates(F.col("index_record_ts"), days)).where(
             F.col("index_record_ts").isin(*[ntz_literal(h) for h in hours]))
         rows = readings_wide(lines).withColumn(DATE_COLUMN, F.to_date(F.col("index_record_ts"))).withColumn(
             HOUR_COLUMN, F.hour(F.col("index_record_ts")))

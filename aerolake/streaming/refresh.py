@@ -32,8 +32,8 @@ def start_refresh(listing: DataFrame, bronze: BronzeTable, layers: Layers, check
 
     def refresh(batch: str, appended: int) -> None:
         if appended:
-            new_rows = spark.read.parquet(bronze.batch_path(batch))
-            layers.refresh(bronze.all(), touched_dates(new_rows))
+            dates = touched_dates(spark.read.parquet(bronze.batch_path(batch)))
+            layers.refresh(bronze.all(dates=dates), dates)
 
     return start_ingest(listing, bronze, checkpoint, quarantine_path, once=once, interval=interval,
                         on_batch=refresh)

@@ -9,7 +9,7 @@ from aerolake.session import build_session
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
     session = build_session("local[4]", shuffle_partitions=8, conf={
-        "aerolake.warehouse.dir": str(warehouse),
+        "spark.aerolake.warehouse.dir": str(warehouse),
         "spark.sql.shuffle.partitions": "8",
     })
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
