@@ -47,7 +47,7 @@ def _silver_pivoted(spark: SparkSession, root: str) -> DataFrame:
 def silver_long(spark: SparkSession, root: str) -> DataFrame:
     """Winning documents flattened to typed rows; writes the long silver table by date."""
     wh = job_warehouse(spark, "silver_long", root)
-    wh.write_dated(_silver_long(spark, root), "clean_aqi")
+    wh.write_dated(_silver_long(spark, root), "clean_aqi", rebalance=False)
     return wh.read_dated("clean_aqi", list(snapshots.SILVER_LONG_COLUMNS))
 
 

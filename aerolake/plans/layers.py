@@ -102,12 +102,12 @@ class Layers:
         """Silver, wide and fact; all dates (overwrite) or only ``dates`` (dynamic overwrite)."""
         dynamic = dates is not None
 
-        self.wh.write_dated(snapshots.silver_long(bronze), SILVER_LONG, dynamic=dynamic)
+        self.wh.write_dated(snapshots.silver_long(bronze), SILVER_LONG, dynamic=dynamic, rebalance=False)
         long_rows = self.wh.read_dated(SILVER_LONG, list(snapshots.SILVER_LONG_COLUMNS), dates)
         self.wh.write_dated(pivot.silver_pivoted(long_rows), SILVER_PIVOTED, dynamic=dynamic)
         pivoted = self.pivoted(dates)
-        self.wh.write_dated(wide.gold_wide(pivoted), WIDE, dynamic=dynamic)
-        self.wh.write_dated(star.fact_with_time(pivoted), FACT, dynamic=dynamic, keep_ts=False)
+        self.wh.write_dated(wide.gold_wide(pivoted), WIDE, dynamic=dynamic, rebalance=False)
+        self.wh.write_dated(star.fact_with_time(pivoted), FACT, dynamic=dynamic, keep_ts=False, rebalance=False)
 
     def _write_dimensions(self) -> DataFrame:
         """Rebuild both dimensions from the stored pivoted table; return the new location choice."""

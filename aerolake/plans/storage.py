@@ -3,9 +3,12 @@
 Dated tables are partitioned by ``snapshot_date`` (the date of
 ``index_record_ts``) so refreshes and backfills rewrite only the dates they
 touch (``partitionOverwriteMode=dynamic``) and readers prune partitions.
-Before a partitioned write the rows are rebalanced on the partition column:
-adaptive execution splits large dates and merges small ones, so one busy date
-neither lands in a single task nor leaves thousands of tiny files.
+Rows that come out of a shuffle spread over every date (aggregate outputs) are
+rebalanced on the partition column before the write: adaptive execution splits
+large dates and merges small ones, so one busy date neither lands in a single
+task nor leaves thousands of tiny files.  Rows whose tasks already hold few
+dates (exploded from one hour's documents, or read back from a dated table)
+are written as they are, saving that shuffle.
 
 The warehouse folder must be shared by every executor.  It is taken from the
 session: ``spark.aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  Only
@@ -77,16 +80,21 @@ class Warehouse:
         return self.path(table)
 
     def write_dated(self, df: DataFrame, table: str, ts_column: str = "index_record_ts",
-                    mode: str = "overwrite", dynamic: bool = False, keep_ts: bool = True) -> str:
+                    mode: str = "overwrite", dynamic: bool = False, keep_ts: bool = True,
+                    rebalance: bool = True) -> str:
         """Write a table partitioned by the date of ``ts_column``.
 
         With ``dynamic=True`` only the dates present in ``df`` are replaced.
         ``keep_ts=False`` drops the timestamp after deriving the partition.
+        ``rebalance=False`` skips the layout shuffle, for rows whose tasks
+        already hold few dates (rows exploded from one hour's documents, or
+        read back from a table partitioned by date).
         """
         dated = df.withColumn(PARTITION_COLUMN, F.to_date(F.col(ts_column)))
         if not keep_ts:
             dated = dated.drop(ts_column)
-        dated = dated.hint("rebalance", PARTITION_COLUMN)
+        if rebalance:
+            dated = dated.hint("rebalance", PARTITION_COLUMN)
         writer = dated.write.mode(mode).partitionBy(PARTITION_COLUMN)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
