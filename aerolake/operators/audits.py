@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.functions.arrays import array_length
 from aerolake.functions.readings import KNOWN_POLLUTANT_IDS, is_missing, reading_to_double
 from aerolake.operators.joins import checked_small_side
 from aerolake.operators.pivot import SILVER_PIVOTED_WITH
@@ -46,7 +47,7 @@ def _distinct_stations(records: F.Column) -> F.Column:
         r.getField("latitude").try_cast(COORDINATE_TYPE).alias("latitude"),
         r.getField("longitude").try_cast(COORDINATE_TYPE).alias("longitude"),
     ))
-    return F.size(F.array_distinct(sites)).cast("bigint")
+    return array_length(F.array_distinct(sites))
 
 
 def _is_known(pid: F.Column) -> F.Column:
@@ -82,7 +83,7 @@ def redelivery_audit(raw: DataFrame) -> DataFrame:
     """For hours delivered by two or more files: each file's size and whether it won."""
     docs = raw.where(F.col("index_record_ts").isNotNull()).select(
         "index_record_ts", "_stg_file_name", "_stg_file_load_ts",
-        F.size(station_records()).cast("bigint").alias("records"),
+        array_length(station_records()).alias("records"),
         _distinct_stations(station_records()).alias("stations"),
     )
     files = docs.groupBy("index_record_ts", "_stg_file_name", "_stg_file_load_ts").agg(
@@ -124,7 +125,7 @@ def record_count_mismatch(raw: DataFrame) -> DataFrame:
     """Bronze documents whose declared total differs from their records array length."""
     winners = latest_snapshot(raw).select(F.col("id").alias("w_id"))
     docs = raw.select("id", "index_record_ts", "_stg_file_name", "record_count",
-                      F.size(station_records()).cast("bigint").alias("n_records"))
+                      array_length(station_records()).alias("n_records"))
     docs = docs.where(~F.col("record_count").eqNullSafe(F.col("n_records")))
     flagged = docs.join(checked_small_side(winners), F.col("id") == F.col("w_id"), "left")
     return flagged.select("id", "index_record_ts", "_stg_file_name", "record_count", "n_records",

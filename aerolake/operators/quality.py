@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.snapshots import latest_snapshot, winning_documents
+from aerolake.functions.arrays import array_length
 from aerolake.operators import audits
 from aerolake.operators.star import STAR_WITH
 
@@ -35,7 +36,7 @@ def quality_report(bronze: DataFrame, silver_long: DataFrame, silver_pivoted: Da
     orphan = (fact.join(date_ids, "date_id", "left").join(location_ids, "location_id", "left")
               .where(F.col("has_date").isNull() | F.col("has_location").isNull()))
     winners = winning_documents(bronze).select(
-        "record_count", F.size(audits.station_records()).cast("bigint").alias("n_records"))
+        "record_count", array_length(audits.station_records()).alias("n_records"))
     mismatch = winners.where(~F.col("record_count").eqNullSafe(F.col("n_records")))
     parts = [
         _count("bronze_rows", bronze),
