@@ -47,13 +47,27 @@ def checked_small_side(small: DataFrame, limit_bytes: int | None = None) -> Data
     """
     limit = limit_bytes if limit_bytes is not None else broadcast_limit(small)
     ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    small = materialize(small)
     rows = small.count()
     if rows * _row_bytes(small) <= limit:
         return F.broadcast(small)
     return small
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably, computing it once.
+
+    A reliable checkpoint writes its files in a second pass; persisting for the
+    duration of the checkpoint lets that pass read the first one's result.  The
+    cache is dropped right after, so no cached plan outlives the call.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit_bytes: int | None = None) -> DataFrame:
     """Join ``big`` with a key set whose size is checked before broadcasting."""

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators import city, pivot, snapshots, star, wide
+from aerolake.operators.joins import materialize
 from aerolake.plans.storage import PARTITION_COLUMN, Warehouse, ensure_checkpoint_dir
 
 SILVER_LONG = "clean_aqi"
@@ -146,7 +147,7 @@ class Layers:
         dates = sorted(set(dates))
         self._write_dated_layers(bronze.where(on_dates(F.col("index_record_ts"), dates)), dates)
         ensure_checkpoint_dir(self.wh.spark)
-        chosen = self._write_dimensions().checkpoint(eager=True)
+        chosen = materialize(self._write_dimensions())
         city_dates = set(dates)
         if self.wh.exists(CHOSEN_LOCATIONS):
             previous = self.wh.read(CHOSEN_LOCATIONS)
