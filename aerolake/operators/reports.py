@@ -49,7 +49,12 @@ def station_identity() -> F.Column:
 
 
 def station_latest_status(wide: DataFrame) -> DataFrame:
-    """Each station's most recent scored hour, with how many of its hours were scored."""
+    """Each station's most recent scored hour, with how many of its hours were scored.
+
+    Ties on the hour go to the greatest AQI, then the smallest state, city and
+    country (NULL first), then the smallest prominent pollutant, so the choice
+    is deterministic.
+    """
     pick = F.min(F.struct(
         (-epoch_micros(F.col("index_record_ts"))).alias("neg_ts"), (-F.col("aqi")).alias("neg_aqi"),
         "state", "city", "country", "index_record_ts", "prominent_pollutant", "aqi",
@@ -178,7 +183,8 @@ STATION_LATEST_STATUS_SQL = READINGS_WITH + """
 SELECT station, latitude, longitude, country, state, city, index_record_ts, prominent_pollutant, aqi, hours_scored
 FROM (
   SELECT *, row_number() OVER (PARTITION BY station, latitude, longitude
-                               ORDER BY index_record_ts DESC, aqi DESC, state ASC NULLS FIRST, city ASC NULLS FIRST) AS rn,
+                               ORDER BY index_record_ts DESC, aqi DESC, state ASC NULLS FIRST, city ASC NULLS FIRST,
+                                        country ASC NULLS FIRST, prominent_pollutant ASC NULLS FIRST) AS rn,
          CAST(count(*) FILTER (WHERE aqi > 0) OVER (PARTITION BY station, latitude, longitude) AS BIGINT) AS hours_scored
   FROM readings_wide)
 WHERE rn = 1
