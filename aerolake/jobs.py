@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.sql import register_scoring_functions
+from aerolake.operators.joins import materialize
 from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
 from aerolake.plans.storage import job_warehouse
 from aerolake.sources import landing, tables
@@ -122,8 +123,9 @@ def air_quality_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> DataFrame:
-    # The fact and both dimensions read the same pivoted rows; keep them once.
-    pivoted = _silver_pivoted(spark, root).persist()
+    # The fact and both dimensions read the same pivoted rows: compute them once
+    # into the checkpoint folder, which holds no executor memory and cuts lineage.
+    pivoted = materialize(_silver_pivoted(spark, root))
     return star.star_join(
         star.air_quality_fact(pivoted),
         star.date_dim(pivoted, ordered=False),
@@ -265,8 +267,8 @@ def unknown_pollutant_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of each station's data per day."""
-    lines = _lines(spark, root)
-    return audits.station_day_coverage(lines, readings.readings_wide(lines))
+    winning = readings.readings_latest_file(_lines(spark, root))
+    return audits.station_day_coverage(winning, readings.wide_from_winning(winning))
 
 
 def missing_station_hours(spark: SparkSession, root: str) -> DataFrame:

@@ -173,9 +173,12 @@ def unknown_pollutant_ids(lines: DataFrame) -> DataFrame:
     )
 
 
-def station_day_coverage(lines: DataFrame, wide: DataFrame) -> DataFrame:
-    """Per station and day: hours reported, lines, missing and unknown readings, hours scorable."""
-    winning = readings_latest_file(lines)
+def station_day_coverage(winning: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per station and day: hours reported, lines, missing and unknown readings, hours scorable.
+
+    ``winning`` are the winning-file lines and ``wide`` the station-hours scored
+    from them, so the winners are chosen once for both.
+    """
     day = F.to_date(F.col("index_record_ts")).alias("day")
     pid = F.col("pollutant_id")
     coverage = winning.groupBy(*STATION_KEYS, day).agg(

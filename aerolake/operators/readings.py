@@ -56,6 +56,11 @@ def readings_pivoted(lines: DataFrame) -> DataFrame:
     return clean_pivot(pivot_pollutants(readings_latest_file(lines)))
 
 
+def wide_from_winning(winning: DataFrame) -> DataFrame:
+    """Scored station-hours from lines that are already the winning files' lines."""
+    return gold_wide(clean_pivot(pivot_pollutants(winning)))
+
+
 def readings_wide(lines: DataFrame) -> DataFrame:
     """Scored station-hours of the line-mode feed, in the wide-table layout."""
     return gold_wide(readings_pivoted(lines))
