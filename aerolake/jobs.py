@@ -12,18 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.functions.sql import register_scoring_functions
-from aerolake.operators.joins import materialize
 from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
+from aerolake.operators.joins import materialize
+from aerolake.operators.quality import quality_report as _quality_report
+from aerolake.plans import rebuild
+from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, WIDE, Layers
 from aerolake.plans.storage import job_warehouse
 from aerolake.sources import landing, tables
 from aerolake.sources.bronze import BRONZE_COLUMNS, LOADED_COLUMNS, BronzeTable, new_accepted_rows
-from aerolake.plans import rebuild
-from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, WIDE, Layers, on_dates
-from aerolake.operators.quality import quality_report as _quality_report
-
 
 # --- bronze to silver ----------------------------------------------------------------------
 
@@ -412,7 +410,7 @@ def date_range_backfill(spark: SparkSession, root: str, start: str | dt.date | N
         layers.rebuild(raw)
     rebuild.backfill(layers, raw, first, last)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    return layers.wide().where(on_dates(F.col("index_record_ts"), days))
+    return layers.wide(days)
 
 
 def fact_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -85,8 +85,8 @@ class Layers:
         self.wh = warehouse
 
     # reads -------------------------------------------------------------------------------------------
-    def wide(self) -> DataFrame:
-        return self.wh.read_dated(WIDE, list(wide.WIDE_COLUMNS))
+    def wide(self, dates: list[dt.date] | None = None) -> DataFrame:
+        return self.wh.read_dated(WIDE, list(wide.WIDE_COLUMNS), dates)
 
     def fact(self) -> DataFrame:
         return self.wh.read_dated(FACT, list(star.FACT_COLUMNS))
