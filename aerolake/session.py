@@ -3,7 +3,9 @@
 Jobs never create sessions themselves; this helper is for command-line runs
 and tests.  Adaptive execution re-plans joins and coalesces or splits shuffle
 partitions at run time; the session zone is pinned to UTC (the feed carries no
-zone and every timestamp is ``timestamp_ntz``); the web UI stays off.
+zone and every timestamp is ``timestamp_ntz``); checkpoint files of key sets
+are removed by Spark once they are no longer referenced, so long-running
+streams do not accumulate them; the web UI stays off.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
