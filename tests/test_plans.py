@@ -81,3 +81,26 @@ def test_late_redelivery_report(spark):
     got = {(r.station, r.change, r.aqi_before, r.aqi_after)
            for r in rebuild.late_redelivery(before, after).collect()}
     assert got == {("A", "updated", 41, 90), ("B", "removed", 41, None), ("D", "added", None, 90)}
+
+
+def test_merge_order_does_not_matter(spark, tmp_path):
+    base = bronze_rows(spark, [(1, _doc(["A", "B"]), "f0.json", _at(0.2))])
+    files = [("f1.json", _at(30), _doc(["A"], avg="77")),
+             ("g1.json", _at(2), _doc(["B"], "01-03-2024 15:00:00")),
+             ("h1.json", _at(50), _doc(["C"], "03-03-2024 10:00:00"))]
+    snapshots = []
+    for order, name in ((files, "forward"), (list(reversed(files)), "backward")):
+        bronze = BronzeTable(spark, str(tmp_path / name / "bronze"), base=base)
+        layers = Layers(Warehouse(spark, str(tmp_path / name / "tables")))
+        layers.rebuild(bronze.all())
+        for f in order:
+            rebuild.merge_landed(bronze, listing(spark, [f]), layers, str(tmp_path / name / "q"))
+        snapshots.append(_snapshot(layers.wh))
+    assert snapshots[0] == snapshots[1]
+
+
+def test_every_fact_key_is_in_its_dimension(spark, odd_root):
+    from aerolake import jobs
+    counts = {r.check: r.value for r in jobs.quality_report(spark, odd_root).collect()}
+    assert counts["orphan_facts"] == 0
+    assert len(counts) == 12
