@@ -35,3 +35,10 @@ def test_date_filter_reaches_the_scan(spark, odd_root):
     df = lines.where(on_dates(F.col("index_record_ts"), [dt.date(2024, 3, 1)])).select("station")
     plan = _plan(df)
     assert "PushedFilters" in plan and "index_record_ts" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_unused_columns_are_not_read(spark, odd_root):
+    plan = _plan(jobs.readings_wide(spark, odd_root))
+    read_schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert read_schemas and all("pollutant_min" not in schema and "pollutant_max" not in schema
+                                for schema in read_schemas)
