@@ -55,17 +55,15 @@ def checked_small_side(small: DataFrame, limit_bytes: int | None = None) -> Data
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably, computing it once.
+    """Checkpoint ``df`` reliably into the session's checkpoint folder.
 
-    A reliable checkpoint writes its files in a second pass; persisting for the
-    duration of the checkpoint lets that pass read the first one's result.  The
-    cache is dropped right after, so no cached plan outlives the call.
+    Every input this library checkpoints ends in a shuffle (an aggregate or a
+    distinct), so the checkpoint's second pass re-reads that shuffle's output
+    instead of scanning the sources again.  Nothing is cached in executor
+    memory, which matters when the input is large (the pivoted rows of a star
+    join), and the result no longer depends on the source tables.
     """
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
