@@ -149,6 +149,11 @@ def city_hour_aqi(spark: SparkSession, root: str) -> DataFrame:
         "measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS, "prominent_pollutant", "aqi"])
 
 
+def state_day_prominent_pollutant(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded state-day means scored again for the prominent pollutant and AQI."""
+    return city.state_day_prominent_pollutant(_star(spark, root))
+
+
 # --- line-mode feed ----------------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,22 @@ def city_hour_aqi(star: DataFrame) -> DataFrame:
     return score_rounded_means(means, ["measurement_time", "country", "state", "city"])
 
 
+def state_day_prominent_pollutant(star: DataFrame) -> DataFrame:
+    """Rounded state-day means scored again, with the station-hours behind each row.
+
+    The state-level counterpart of the city-hour table: the prominent pollutant
+    and AQI come from the day's rounded means, not from station AQIs.  Means are
+    partial aggregates, so a state holding most stations still spreads its work
+    over every map task.
+    """
+    day = F.to_date(F.col("measurement_time")).alias("measurement_date")
+    means = star.groupBy(day, "country", "state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("station_hours"),
+        *[F.avg(c).cast("double").alias(c) for c in PUBLISHED_READINGS],
+    )
+    return score_rounded_means(means, ["measurement_date", "country", "state"], ["station_hours"])
+
+
 # --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 CITY_HOUR_AVERAGES_SQL = STAR_WITH + """
@@ -70,3 +86,8 @@ CITY_HOUR_AQI_SELECT = rounded_means_select(
     "(SELECT date_trunc('hour', measurement_time) AS measurement_time, * EXCLUDE (measurement_time) FROM star_join)")
 
 CITY_HOUR_AQI_SQL = STAR_WITH + CITY_HOUR_AQI_SELECT
+
+STATE_DAY_PROMINENT_POLLUTANT_SQL = STAR_WITH + rounded_means_select(
+    "measurement_date, country, state",
+    "(SELECT CAST(measurement_time AS DATE) AS measurement_date, * FROM star_join)",
+    count_as="station_hours")
