@@ -9,6 +9,7 @@ clean_aqi                   long silver rows                by snapshot_date
 clean_flattened_aqi         pivoted silver rows             by snapshot_date
 aqi_final_wide              scored wide rows                by snapshot_date
 air_quality_fact            fact rows                       by snapshot_date
+_places_by_date             distinct places of each date    by snapshot_date
 date_dim, location_dim      dimensions                      unpartitioned
 agg_city_fact_hour_level    city-hour aggregates            by snapshot_date
 ==========================  ==============================  =========================
@@ -17,8 +18,9 @@ A snapshot's winner is chosen per hour, so the rows of one date depend only on
 bronze documents of that date.  A refresh therefore reads bronze for the
 touched dates only (the filter is a set of timestamp ranges, which reaches the
 Parquet scan), rewrites just those partitions with dynamic partition
-overwrite, and rebuilds the dimensions from the stored pivoted table (a narrow
-scan).  City-hours are recomputed for the touched dates and for every date
+overwrite, and rebuilds the dimensions: dates from the stored pivoted table (a
+one-column scan), places from the distinct places kept per date, which hold one
+row per place and date rather than one per station-hour.  City-hours are recomputed for the touched dates and for every date
 whose facts use a location key whose chosen name changed.
 """
 
@@ -41,6 +43,7 @@ DATE_DIM = "date_dim"
 LOCATION_DIM = "location_dim"
 CITY_HOUR = "agg_city_fact_hour_level"
 CHOSEN_LOCATIONS = "_chosen_locations"
+PLACES_BY_DATE = "_places_by_date"
 
 CITY_HOUR_COLUMNS = ["measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS,
                      "prominent_pollutant", "aqi"]
@@ -109,12 +112,20 @@ class Layers:
         pivoted = self.pivoted(dates)
         self.wh.write_dated(wide.gold_wide(pivoted), WIDE, dynamic=dynamic, rebalance=False)
         self.wh.write_dated(star.fact_with_time(pivoted), FACT, dynamic=dynamic, keep_ts=False, rebalance=False)
+        self._write_places(pivoted, dynamic)
+
+    def _write_places(self, pivoted: DataFrame, dynamic: bool) -> None:
+        """Distinct places per date, so the location dimension never rescans station-hours."""
+        places = pivoted.select(F.to_date("index_record_ts").alias("place_date"), "latitude", "longitude",
+                                *snapshots.PLACE_COLUMNS).distinct()
+        self.wh.write_dated(places, PLACES_BY_DATE, ts_column="place_date", dynamic=dynamic, keep_ts=False,
+                            rebalance=False)
 
     def _write_dimensions(self) -> DataFrame:
-        """Rebuild both dimensions from the stored pivoted table; return the new location choice."""
-        pivoted = self.pivoted()
-        self.wh.write(star.date_dim(pivoted), DATE_DIM)
-        self.wh.write(star.location_dim(pivoted), LOCATION_DIM)
+        """Rebuild both dimensions from stored tables; return the new location choice."""
+        self.wh.write(star.date_dim(self.wh.read_dated(SILVER_PIVOTED, ["index_record_ts"])), DATE_DIM)
+        places = self.wh.read_dated(PLACES_BY_DATE, ["latitude", "longitude", *snapshots.PLACE_COLUMNS])
+        self.wh.write(star.location_dim(places), LOCATION_DIM)
         return star.first_location_per_key(self.wh.read(LOCATION_DIM))
 
     def _star(self, dates: list[dt.date] | None) -> DataFrame:
@@ -145,6 +156,9 @@ class Layers:
         if not dates:
             return []
         dates = sorted(set(dates))
+        if self.wh.exists(SILVER_PIVOTED) and not self.wh.exists(PLACES_BY_DATE):
+            # A warehouse built before places were kept per date: derive them once for every date.
+            self._write_places(self.pivoted(), dynamic=False)
         self._write_dated_layers(bronze.where(on_dates(F.col("index_record_ts"), dates)), dates)
         ensure_checkpoint_dir(self.wh.spark)
         chosen = materialize(self._write_dimensions())
