@@ -117,7 +117,6 @@ def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKE
 
     @F.pandas_udf("long")
     def slot(part: pd.Series, number: pd.Series) -> pd.Series:
-        import pandas as pd
         return pd.Series(permuted(starts[part] + number.to_numpy(), total, key))
 
     placed = sequences.withColumn("slot", slot("part", "number"))
