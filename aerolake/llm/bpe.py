@@ -53,7 +53,7 @@ WITH RECURSIVE word(word_id, ids) AS (
         GROUP BY word_id
     )
 )
-SELECT word_id, arg_min(ids, len(ids)) AS ids FROM word GROUP BY word_id ORDER BY word_id
+SELECT word_id, array_to_string(arg_min(ids, len(ids)), ' ') AS ids FROM word GROUP BY word_id ORDER BY word_id
 """
 
 #: One step for a single long word: every occurrence of its minimum-rank pair, leftmost first where they overlap.
@@ -86,6 +86,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def joins_blank(stretch: str) -> bool:
+    """Whether a blank beside ``stretch`` would belong to a longer run of white space."""
+    return not stretch or stretch[0].isspace() or stretch[-1].isspace()
+
+
 class Codec:
     """DuckDB tables of one vocabulary, and the words encoded so far."""
 
@@ -93,6 +98,7 @@ class Codec:
         self.ranks = read_ranks(path)
         self.pattern = regex.compile(pattern)
         self.words: dict[str, str] = {}
+        self.stretches: dict[str, str | None] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.neighbours = np.zeros((256, 256), bool)
         for token in self.ranks:
@@ -120,12 +126,32 @@ class Codec:
         return found
 
     def encode(self, texts: list[str]) -> list[str]:
-        """Token ids of each text, in decimal and separated by single spaces."""
+        """Token ids of each text, in decimal and separated by single spaces.
+
+        A single blank between two other characters always starts a word, so the stretches
+        between such blanks are encoded alone, and once.
+        """
+        split = [text.split(" ") for text in texts]
+        new = {part for _, *rest in split for part in rest} - self.stretches.keys()
+        if len(self.stretches) + len(new) > REMEMBERED_WORDS:
+            self.stretches, new = {}, {part for _, *rest in split for part in rest}
+        parts = list(new)
+        self.stretches.update((part, None if joins_blank(part) else ids)
+                              for part, ids in zip(parts, self._spelled([" " + part for part in parts])))
+        heads, tails = [], []
+        for text, (first, *rest) in zip(texts, split):
+            ids = list(map(self.stretches.__getitem__, rest))
+            whole = joins_blank(first) or None in ids
+            heads.append(text if whole else first)
+            tails.append([] if whole else ids)
+        return [" ".join([head, *tail] if head else tail) for head, tail in zip(self._spelled(heads), tails)]
+
+    def _spelled(self, texts: list[str]) -> list[str]:
+        """Token ids of each text, split into words as it stands."""
         split = [self.pattern.findall(text) for text in texts]
         new = {word for words in split for word in words} - self.words.keys()
-        if new and len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words = {}
-            new = {word for words in split for word in words}
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words, new = {}, {word for words in split for word in words}
         self._learn(sorted(new))
         return [" ".join(map(self.words.__getitem__, words)) for words in split]
 
@@ -157,12 +183,9 @@ class Codec:
                 some = [short[g] for g in group]
                 tokens = self.byte_ids[np.frombuffer(b"".join(words[i] for i in some), np.uint8)]
                 ids = self._query(ENCODE_WORDS, "tokens", id=tokens, position=np.arange(len(tokens), dtype=np.int32),
-                                  word_id=np.repeat(np.arange(len(some), dtype=np.int32), sizes[group])
-                                  )["ids"].combine_chunks()
-                texts = ids.flatten().cast(pa.string()).to_pylist()
-                ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-                for i, start, end in zip(some, [0, *ends], ends):
-                    found[i] = " ".join(texts[start:end])
+                                  word_id=np.repeat(np.arange(len(some), dtype=np.int32), sizes[group]))["ids"]
+                for i, text in zip(some, ids.to_pylist()):
+                    found[i] = text
         for i, word in enumerate(words):
             if len(word) > LONG_WORD:
                 ids = pa.array(self.byte_ids[np.frombuffer(word, np.uint8)])
@@ -175,7 +198,7 @@ class Codec:
 
     def decode(self, encoded: list[str]) -> list[bytes]:
         """UTF-8 bytes of each text from its token ids."""
-        ids = [np.array(text.split(" "), np.int32) if text else np.zeros(0, np.int32) for text in encoded]
+        ids = [np.fromstring(text, np.int32, sep=" ") for text in encoded]
         sizes = [len(i) for i in ids]
         flat = np.concatenate([*ids, np.zeros(0, np.int32)])
         found = self._query(DECODE_TEXTS, "ids", id=flat, position=np.arange(len(flat), dtype=np.int64),

@@ -10,7 +10,6 @@ start to end, and resumes from the last slot it has seen.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.bpe import PATTERN, VOCABULARY, read_ranks
+from aerolake.llm.bpe import PATTERN, VOCABULARY, joins_blank, read_ranks
 from aerolake.llm.permutation import permuted
 from aerolake.llm.tables import documents, stored
 
@@ -28,8 +27,6 @@ SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 32_768
 KEY = 7_919
 REMEMBERED_WORDS = 500_000
-#: Where a blank joins another white-space character, a text can't be cut at its blanks.
-JOINED_BLANK = re.compile(r" \s|\s |^ | $")
 
 
 class Encoder:
@@ -40,7 +37,7 @@ class Encoder:
         self.library = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.kind = np.dtype("<u2" if len(ranks) < 2 ** 16 else "<u4")
         self.end = np.array([len(ranks)], self.kind).tobytes()
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode_ordinary(text), self.kind).tobytes()
@@ -51,15 +48,16 @@ class Encoder:
         A single blank between two other characters always starts a token, so what lies
         between such blanks is encoded alone, and once.
         """
-        if JOINED_BLANK.search(text):
-            return self._ids(text) + self.end
         first, *rest = text.split(" ")
         new = set(rest) - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words, new = {}, set(rest)
         for word in new:
-            self.words[word] = self._ids(" " + word)
-        return b"".join((self._ids(first), *map(self.words.__getitem__, rest), self.end))
+            self.words[word] = None if joins_blank(word) else self._ids(" " + word)
+        ids = list(map(self.words.__getitem__, rest))
+        if joins_blank(first) or None in ids:
+            return self._ids(text) + self.end
+        return b"".join((self._ids(first), *ids, self.end))
 
 
 def packed(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> DataFrame:

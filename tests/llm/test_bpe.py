@@ -12,7 +12,7 @@ from aerolake.llm import bpe
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
 #: Made up for the test: odd spacing, contractions, control strings, digits, marks and unusual letters.
 TEXTS = ["", " ", "\n\n  x", "Don't we'll  they've", "a\u0301e ½²③ 一二三 ١٢", "<|endoftext|>", "\x00\x1c\x85\u2028 \u3000z",
-         "🤷🏽‍♀️ naïve ÀÉ", "0123456789" * 50, "word " * 3000, "ab" * 3000, "a" * 5001, "-=" * 400 + "aaab" * 200, "".join(map(chr, range(33, 900))) * 3, "\t\t\tif x:\r\n", " lead", "trail "]
+         "🤷🏽‍♀️ naïve ÀÉ", "0123456789" * 50, "word " * 3000, "ab" * 3000, "a" * 5001, "-=" * 400 + "aaab" * 200, "".join(map(chr, range(33, 900))) * 3, "\t\t\tif x:\r\n", " lead", "trail ", "x \u2009y z", "a\n b c", "a \x1cb c d"]
 
 
 @pytest.fixture(scope="module")
