@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 NULL_TOKEN = "<null>"
 SEPARATOR = "|"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Length of ``yyyy-MM-dd HH:mm:ss`` without and with six more digits.
+SECONDS_LENGTH, MICROS_LENGTH = 19, 26
 KEY_HEX_DIGITS = 15
 
 
 def _text(col: Column, kind: str) -> Column:
     if kind == "timestamp":
-        text = F.date_format(col, TIMESTAMP_TEXT)
+        # The cast shows a time without a zone as it is; formatting would pass it through the session zone.
+        text = col.cast("timestamp_ntz").cast("string")
+        text = F.rpad(F.when(F.length(text) == SECONDS_LENGTH, F.concat(text, F.lit("."))).otherwise(text), MICROS_LENGTH, "0")
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit(NULL_TOKEN))

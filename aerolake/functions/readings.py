@@ -3,8 +3,8 @@
 Readings arrive as text: a number, the marker ``NA``, JSON null, or an absent
 key.  Scoring needs whole numbers, so the feed's rule is: NULL or ``NA`` gives
 0, anything else is the decimal number it spells rounded half away from zero.
-Other text (``abc``, an empty string) is an error, as in the original load; the
-cast runs under ANSI mode and fails the job rather than inventing a value.
+Other text (``abc``, an empty string) is an error, as in the original load: it
+fails the job, whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def is_missing(text: Column) -> Column:
 
 def reading_to_int(text: Column) -> Column:
     """Text reading to bigint: NULL or ``NA`` gives 0, else round half away from zero."""
-    number = F.round(text.cast(_READING_DECIMAL), 0).cast("bigint")
+    number = F.coalesce(F.round(text.try_cast(_READING_DECIMAL), 0).cast("bigint"),
+                        F.raise_error(F.concat(F.lit("not a reading: "), text)).cast("bigint"))
     return F.when(is_missing(text), F.lit(0).cast("bigint")).otherwise(number)
 
 

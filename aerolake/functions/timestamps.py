@@ -45,5 +45,10 @@ def calendar_parts(ts: Column, one_based_hour: bool = False) -> list[Column]:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a ``timestamp_ntz``, also where the session zone skips or repeats that hour."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

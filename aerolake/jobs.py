@@ -18,7 +18,7 @@ from aerolake.operators import audits, city, pivot, readings, reports, snapshots
 from aerolake.operators.joins import materialize
 from aerolake.operators.quality import quality_report as _quality_report
 from aerolake.plans import rebuild
-from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, WIDE, Layers
+from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, Layers
 from aerolake.plans.storage import job_warehouse
 from aerolake.sources import landing, tables
 from aerolake.sources.bronze import BRONZE_COLUMNS, LOADED_COLUMNS, BronzeTable, new_accepted_rows
@@ -411,7 +411,7 @@ def date_range_backfill(spark: SparkSession, root: str, start: str | dt.date | N
     wh = job_warehouse(spark, "date_range_backfill", root)
     layers = Layers(wh)
     raw = tables.raw_snapshots(spark, root)
-    if not wh.exists(WIDE):
+    if layers.applied() is None:
         layers.rebuild(raw)
     rebuild.backfill(layers, raw, first, last)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -428,8 +428,8 @@ def fact_merge(spark: SparkSession, root: str) -> DataFrame:
     raw = tables.raw_snapshots(spark, root)
     bronze = BronzeTable(spark, wh.path("bronze"), base=raw)
     layers = Layers(wh)
-    if not wh.exists(FACT):
-        layers.rebuild(bronze.all())
+    if layers.applied() is None:
+        layers.rebuild(bronze.all(), bronze.batches())
     rebuild.merge_landed(bronze, _listing(spark, root), layers, wh.path("quarantine"))
     return layers.fact()
 

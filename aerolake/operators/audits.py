@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from aerolake.functions.arrays import array_length
 from aerolake.functions.readings import KNOWN_POLLUTANT_IDS, is_missing, reading_to_double
+from aerolake.functions.timestamps import epoch_micros
 from aerolake.operators.joins import checked_small_side
 from aerolake.operators.pivot import SILVER_PIVOTED_WITH
 from aerolake.operators.readings import (
@@ -55,7 +56,7 @@ def _is_known(pid: F.Column) -> F.Column:
 
 
 def _minutes(start: F.Column, end: F.Column) -> F.Column:
-    return (F.timestamp_diff("MICROSECOND", start, end) / F.lit(MINUTE_MICROS)).cast("double")
+    return ((epoch_micros(end) - epoch_micros(start)) / F.lit(MINUTE_MICROS)).cast("double")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> F.Column:
@@ -249,7 +250,7 @@ def readings_late_files(lines: DataFrame) -> DataFrame:
     files = timed.groupBy("_stg_file_name", "index_record_ts").agg(
         F.max("_stg_file_load_ts").alias("_stg_file_load_ts"), F.count(F.lit(1)).cast("bigint").alias("lines"))
     late = files.where(
-        F.timestamp_diff("MICROSECOND", F.col("index_record_ts"), F.col("_stg_file_load_ts")) > DAY_MICROS)
+        epoch_micros(F.col("_stg_file_load_ts")) - epoch_micros(F.col("index_record_ts")) > DAY_MICROS)
     late = checked_small_side(late)
     presence = timed.select("index_record_ts", "_stg_file_name", *STATION_KEYS).distinct()
     other = presence.alias("o").join(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.scoring import score_columns
+from aerolake.functions.timestamps import hour_start
 from aerolake.operators import sqltext as _S
 from aerolake.operators.star import STAR_WITH
 from aerolake.operators.wide import PUBLISHED_READINGS
@@ -20,7 +21,7 @@ from aerolake.operators.wide import PUBLISHED_READINGS
 
 def city_hour_averages(star: DataFrame) -> DataFrame:
     """Mean of each reading per city and hour, as double, with the row count."""
-    hour = F.date_trunc("hour", F.col("measurement_time")).cast("timestamp_ntz").alias("measurement_hour")
+    hour = hour_start(F.col("measurement_time")).alias("measurement_hour")
     return star.groupBy(hour, "country", "state", "city").agg(
         F.count(F.lit(1)).cast("bigint").alias("stations"),
         *[F.avg(c).cast("double").alias(c) for c in PUBLISHED_READINGS],

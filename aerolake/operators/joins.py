@@ -70,18 +70,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit_bytes: int | None = None) -> DataFrame:
     """Join ``big`` with a key set whose size is checked before broadcasting."""
     return big.join(checked_small_side(small, limit_bytes), on=on, how=how)
-
-
-def spread_if_narrow(df: DataFrame, source: DataFrame) -> DataFrame:
-    """Spread ``df`` over the session's cores when ``source`` scans into fewer partitions.
-
-    JSON parsing is CPU-heavy and a few large files scan into a handful of
-    partitions; a round-robin repartition of the (small) input then keeps every
-    core busy.  Large inputs already scan into many partitions and are left
-    alone, so no shuffle is added at scale.  ``source`` must be a plain scan (no
-    joins), so asking for its partition count runs no job.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.operators import sqltext as _S
-from aerolake.operators.joins import join_small, spread_if_narrow
+from aerolake.operators.joins import join_small
 
 # Fields of one record element, read as text exactly as written; coordinates
 # are cast to decimal afterwards.  An unquoted number becomes its JSON text.
@@ -102,8 +102,7 @@ def flatten_records(raw: DataFrame) -> DataFrame:
 
 def silver_long(raw: DataFrame) -> DataFrame:
     """Winning documents flattened into typed rows with their file's audit columns."""
-    docs = spread_if_narrow(winning_documents(raw), raw)
-    flat = explode_records(docs, ["index_record_ts", *AUDIT_COLUMNS])
+    flat = explode_records(winning_documents(raw), ["index_record_ts", *AUDIT_COLUMNS])
     return flat.select(*SILVER_LONG_COLUMNS)
 
 

@@ -44,6 +44,7 @@ LOCATION_DIM = "location_dim"
 CITY_HOUR = "agg_city_fact_hour_level"
 CHOSEN_LOCATIONS = "_chosen_locations"
 PLACES_BY_DATE = "_places_by_date"
+APPLIED_BATCHES = "_applied_batches"
 
 CITY_HOUR_COLUMNS = ["measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS,
                      "prominent_pollutant", "aqi"]
@@ -101,6 +102,18 @@ class Layers:
         return self.wh.read_dated(SILVER_PIVOTED, ["index_record_ts", *pivot.PIVOT_KEYS[1:], *pivot.READING_COLUMNS],
                                   dates)
 
+    # progress ----------------------------------------------------------------------------------------
+    def applied(self) -> set[str] | None:
+        """Load batches that every table reflects; None until a build has run to its end."""
+        if not self.wh.exists(f"{APPLIED_BATCHES}/_SUCCESS"):
+            return None
+        batches = {row["batch"] for row in self.wh.read(APPLIED_BATCHES).collect()}
+        return None if None in batches else batches - {""}
+
+    def _record(self, batches) -> None:
+        """Note the applied batches (one row per load); a null batch marks a build under way."""
+        self.wh.write(self.wh.spark.createDataFrame([(b,) for b in batches] or [("",)], "batch string"), APPLIED_BATCHES)
+
     # builds ------------------------------------------------------------------------------------------
     def _write_dated_layers(self, bronze: DataFrame, dates: list[dt.date] | None) -> None:
         """Silver, wide and fact; all dates (overwrite) or only ``dates`` (dynamic overwrite)."""
@@ -118,8 +131,7 @@ class Layers:
         """Distinct places per date, so the location dimension never rescans station-hours."""
         places = pivoted.select(F.to_date("index_record_ts").alias("place_date"), "latitude", "longitude",
                                 *snapshots.PLACE_COLUMNS).distinct()
-        self.wh.write_dated(places, PLACES_BY_DATE, ts_column="place_date", dynamic=dynamic, keep_ts=False,
-                            rebalance=False)
+        self.wh.write_dated(places, PLACES_BY_DATE, ts_column="place_date", dynamic=dynamic, keep_ts=False)
 
     def _write_dimensions(self) -> DataFrame:
         """Rebuild both dimensions from stored tables; return the new location choice."""
@@ -139,12 +151,29 @@ class Layers:
         rows = city.city_hour_aqi(self._star(dates))
         self.wh.write_dated(rows, CITY_HOUR, ts_column="measurement_time", dynamic=dates is not None)
 
-    def rebuild(self, bronze: DataFrame) -> None:
-        """Build every table from ``bronze``, replacing previous outputs whole."""
+    def rebuild(self, bronze: DataFrame, batches: list[str] = ()) -> None:
+        """Build every table from ``bronze``, which holds the load ``batches``, replacing previous outputs whole."""
+        self._record([None])
         self._write_dated_layers(bronze, None)
         chosen = self._write_dimensions()
-        self.wh.write(chosen, CHOSEN_LOCATIONS)
         self._write_city_hour(None)
+        self.wh.write(chosen, CHOSEN_LOCATIONS)
+        self._record(batches)
+
+    def merge(self, bronze, batch: str | None = None) -> list[dt.date]:
+        """Refresh the dates of all load batches of the ``BronzeTable`` that are not applied yet, and of ``batch``.
+
+        A batch counts as applied once its refresh has ended, so one that stopped midway is made up for.
+        """
+        applied = self.applied() or set()
+        pending = [b for b in bronze.batches() if b == batch or b not in applied]
+        if not pending:
+            return []
+        rows = self.wh.spark.read.option("basePath", bronze.path).parquet(*map(bronze.batch_path, pending))
+        dates = touched_dates(rows)
+        refreshed = self.refresh(bronze.all(dates=dates), dates)
+        self._record(sorted(applied | set(pending)))
+        return refreshed
 
     def refresh(self, bronze: DataFrame, dates: list[dt.date]) -> list[dt.date]:
         """Recompute the dated tables for ``dates`` from ``bronze``; rebuild dimensions.
@@ -169,6 +198,6 @@ class Layers:
                 previous.exceptAll(chosen).select("location_id")).distinct()
             using = self.wh.read(FACT).join(changed, "location_id", "left_semi").select(PARTITION_COLUMN).distinct()
             city_dates.update(r[PARTITION_COLUMN] for r in using.collect())
-        self.wh.write(chosen, CHOSEN_LOCATIONS)
         self._write_city_hour(sorted(city_dates))
+        self.wh.write(chosen, CHOSEN_LOCATIONS)  # last: after a stop, the names still differ and their dates are redone
         return sorted(city_dates)

@@ -11,8 +11,8 @@ dates (exploded from one hour's documents, or read back from a dated table)
 are written as they are, saving that shuffle.
 
 The warehouse folder must be shared by every executor.  It is taken from the
-session: ``spark.aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  Only
-when neither is set (a local session, a test) is a private folder made.
+session: ``spark.aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  A
+session on a single machine may leave both unset and gets a private folder.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"executors of {master} need a shared folder: set {WAREHOUSE_CONF} or spark.checkpoint.dir")
     folder = tempfile.mkdtemp(prefix="aerolake-")
     spark.conf.set(WAREHOUSE_CONF, folder)
     return folder
@@ -49,9 +52,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _absolute(path: str) -> str:
+    """A local path made absolute; a URI as it is."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def dataset_token(source: str) -> str:
     """Short stable token naming the input a job ran on."""
-    return hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(_absolute(source).encode("utf-8")).hexdigest()[:12]
 
 
 class Warehouse:
@@ -96,9 +104,7 @@ class Warehouse:
         if rebalance:
             dated = dated.hint("rebalance", PARTITION_COLUMN)
         writer = dated.write.mode(mode).partitionBy(PARTITION_COLUMN)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(self.path(table))
         return self.path(table)
 
     def read_dated(self, table: str, columns: list[str] | None = None, dates: list | None = None) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolake.operators.joins import checked_small_side
 from aerolake.operators.readings import readings_wide
 from aerolake.operators.wide import WIDE_COLUMNS
-from aerolake.plans.layers import ntz_literal, on_dates
+from aerolake.plans.layers import on_dates
 from aerolake.streaming.ingest import batch_name
 from aerolake.streaming.sources import READINGS_SCHEMA, trigger_options
 
@@ -52,15 +53,20 @@ class ReadingsStore:
     def wide(self) -> DataFrame:
         return self.spark.read.parquet(self.wide_path).select(*WIDE_COLUMNS)
 
-    def refresh_hours(self, hours: list) -> None:
-        """Recompute the wide rows of ``hours`` from every stored line of those hours."""
-        if not hours:
+    def refresh_hours(self, touched: DataFrame) -> None:
+        """Recompute the wide rows of every hour in which a row of ``touched`` lies.
+
+        All stored lines of such an hour count, whatever their minute, since the hour is replaced whole.
+        """
+        ts = F.col("index_record_ts")
+        hour = [F.to_date(ts).alias(DATE_COLUMN), F.hour(ts).alias(HOUR_COLUMN)]
+        hours = checked_small_side(touched.where(ts.isNotNull()).select(*hour).distinct())
+        days = [row[DATE_COLUMN] for row in hours.select(DATE_COLUMN).distinct().collect()]
+        if not days:
             return
-        days = sorted({h.date() for h in hours})
-        lines = self.lines(days).where(on_dates(F.col("index_record_ts"), days)).where(
-            F.col("index_record_ts").isin(*[ntz_literal(h) for h in hours]))
-        rows = readings_wide(lines).withColumn(DATE_COLUMN, F.to_date(F.col("index_record_ts"))).withColumn(
-            HOUR_COLUMN, F.hour(F.col("index_record_ts")))
+        lines = self.lines(days).where(on_dates(ts, days)).select("*", *hour)
+        kept = lines.join(hours, [DATE_COLUMN, HOUR_COLUMN], "left_semi").drop(DATE_COLUMN, HOUR_COLUMN)
+        rows = readings_wide(kept).select("*", *hour).hint("rebalance", DATE_COLUMN, HOUR_COLUMN)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COLUMN, HOUR_COLUMN).parquet(self.wide_path))
 
@@ -71,9 +77,7 @@ def start_readings_stream(lines: DataFrame, store: ReadingsStore, checkpoint: st
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         store.write_lines(batch_df, batch_name(batch_id))
-        hours = [r["index_record_ts"] for r in batch_df.where(F.col("index_record_ts").isNotNull())
-                 .select("index_record_ts").distinct().collect()]
-        store.refresh_hours(sorted(hours))
+        store.refresh_hours(batch_df)
 
     writer = (lines.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint)

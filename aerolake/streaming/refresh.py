@@ -13,27 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.plans.layers import WIDE, Layers, touched_dates
+from aerolake.plans.layers import Layers
 from aerolake.sources.bronze import BronzeTable
 from aerolake.streaming.ingest import start_ingest
 
 
 def publish_if_missing(layers: Layers, bronze: BronzeTable) -> None:
     """Build every table from the current bronze when nothing is published yet."""
-    if not layers.wh.exists(WIDE):
-        layers.rebuild(bronze.all())
+    if layers.applied() is None:
+        layers.rebuild(bronze.all(), bronze.batches())
 
 
 def start_refresh(listing: DataFrame, bronze: BronzeTable, layers: Layers, checkpoint: str,
                   quarantine_path: str, once: bool = True, interval: str = "60 minutes") -> StreamingQuery:
     """Start the stream that loads landed files and refreshes the touched dates."""
     publish_if_missing(layers, bronze)
-    spark = bronze.spark
 
     def refresh(batch: str, appended: int) -> None:
-        if appended:
-            dates = touched_dates(spark.read.parquet(bronze.batch_path(batch)))
-            layers.refresh(bronze.all(dates=dates), dates)
+        layers.merge(bronze, batch if appended else None)
 
     return start_ingest(listing, bronze, checkpoint, quarantine_path, once=once, interval=interval,
                         on_batch=refresh)
