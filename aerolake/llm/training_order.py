@@ -49,7 +49,7 @@ class Encoder:
         between such blanks is encoded alone, and once.
         """
         first, *rest = text.split(" ")
-        new = set(rest) - self.words.keys()
+        new = {word for word in rest if word not in self.words}
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words, new = {}, set(rest)
         for word in new:
