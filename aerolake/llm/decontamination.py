@@ -153,6 +153,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         part = templates_.where(F.pmod(F.xxhash64("template"), F.lit(blocks)) == block).toPandas()
         matches = matching_windows(docs, part["template"].to_numpy(np.int64))
         found = matches if found is None else found.union(matches)
+    found = stored(found, "matching-windows")  # few rows, and read twice below
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
     # One row per word of each joined window; literal words have slot 0 on both sides.
     pairs = (found.withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
