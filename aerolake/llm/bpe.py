@@ -132,7 +132,7 @@ class Codec:
         between such blanks are encoded alone, and once.
         """
         split = [text.split(" ") for text in texts]
-        new = {part for _, *rest in split for part in rest} - self.stretches.keys()
+        new = {part for _, *rest in split for part in rest if part not in self.stretches}
         if len(self.stretches) + len(new) > REMEMBERED_WORDS:
             self.stretches, new = {}, {part for _, *rest in split for part in rest}
         parts = list(new)
@@ -149,7 +149,7 @@ class Codec:
     def _spelled(self, texts: list[str]) -> list[str]:
         """Token ids of each text, split into words as it stands."""
         split = [self.pattern.findall(text) for text in texts]
-        new = {word for words in split for word in words} - self.words.keys()
+        new = {word for words in split for word in words if word not in self.words}
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words, new = {}, {word for words in split for word in words}
         self._learn(sorted(new))
