@@ -34,6 +34,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 
 REMEMBERED_WORDS = 400_000
 BATCH_BYTES = 4_000_000
+#: Words have fewer than 1024 bytes here, so rank and position fit one number, whose minimum is the leftmost pair of least rank.
 #: Longer words (blobs, rulers of dashes) are cut where no token can span, and what stays long is contracted in bulk.
 LONG_WORD = 300
 
@@ -41,10 +42,9 @@ ENCODE_WORDS = """
 WITH RECURSIVE word(word_id, ids) AS (
     SELECT word_id, list(id ORDER BY position) FROM tokens GROUP BY word_id
     UNION ALL
-    SELECT word_id, ids[:best.position - 1] || [best.merged] || ids[best.position + 2:]
+    SELECT word_id, ids[:best % 1024 - 1] || [(best // 1024)::INTEGER] || ids[best % 1024 + 2:]
     FROM (
-        SELECT word_id, any_value(ids) AS ids,
-               min({'merged': merged, 'position': position}) AS best
+        SELECT word_id, any_value(ids) AS ids, min(merged * 1024 + position) AS best
         FROM (
             SELECT word_id, ids, unnest(ids[:-2]) AS left_id, unnest(ids[2:]) AS right_id,
                    unnest(range(1, len(ids))) AS position
@@ -75,7 +75,7 @@ WHERE NOT consumed ORDER BY position
 """
 
 DECODE_TEXTS = """
-SELECT text_id, string_agg(piece, '' ORDER BY position) AS text
+SELECT text_id, array_to_string(list(piece ORDER BY position), '') AS text
 FROM ids JOIN vocabulary USING (id) GROUP BY text_id ORDER BY text_id
 """
 

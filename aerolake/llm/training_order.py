@@ -10,6 +10,7 @@ start to end, and resumes from the last slot it has seen.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -36,11 +37,12 @@ class Encoder:
         ranks = read_ranks(path)
         self.library = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.kind = np.dtype("<u2" if len(ranks) < 2 ** 16 else "<u4")
+        self.code = "H" if self.kind.itemsize == 2 else "I"
         self.end = np.array([len(ranks)], self.kind).tobytes()
         self.words: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode_ordinary(text), self.kind).tobytes()
+        return array(self.code, self.library.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, then the end mark.
