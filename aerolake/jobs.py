@@ -12,14 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.functions.sql import register_scoring_functions
-from aerolake.operators import audits, city, pivot, readings, reports, snapshots, star, wide
-from aerolake.operators.joins import materialize
+from aerolake.operators import (audits, city, episodes, forecast, history, hours, pivot, readings, reports, snapshots,
+                                star, wide)
+from aerolake.operators.joins import checked_small_side
 from aerolake.operators.quality import quality_report as _quality_report
 from aerolake.plans import rebuild
-from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, Layers
-from aerolake.plans.storage import job_warehouse
+from aerolake.plans.layers import DATE_DIM, FACT, LOCATION_DIM, SILVER_LONG, SILVER_PIVOTED, Layers, ntz_literal
+from aerolake.plans.storage import Warehouse, job_warehouse
 from aerolake.sources import landing, tables
 from aerolake.sources.bronze import BRONZE_COLUMNS, LOADED_COLUMNS, BronzeTable, new_accepted_rows
 
@@ -120,10 +122,26 @@ def air_quality_fact(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_dated("air_quality_fact", list(star.FACT_COLUMNS))
 
 
-def _star(spark: SparkSession, root: str) -> DataFrame:
-    # The fact and both dimensions read the same pivoted rows: compute them once
-    # into the checkpoint folder, which holds no executor memory and cuts lineage.
-    pivoted = materialize(_silver_pivoted(spark, root))
+def location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Place names of each coordinate with the periods in which they were in use; writes the table."""
+    wh = job_warehouse(spark, "location_history", root)
+    wh.write(history.location_history(_silver_pivoted(spark, root)), "location_history")
+    return wh.read("location_history")
+
+
+def station_hour_history(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and AQI of every station hour by hour, for trends without the star join."""
+    return history.station_hour_history(_silver_long(spark, root))
+
+
+def _stored_pivot(wh: Warehouse, pivoted: DataFrame) -> DataFrame:
+    """Pivoted rows written once, for the fact and both dimensions to read."""
+    wh.write_dated(pivoted, SILVER_PIVOTED)
+    return wh.read_dated(SILVER_PIVOTED)
+
+
+def _star(spark: SparkSession, root: str, job: str) -> DataFrame:
+    pivoted = _stored_pivot(job_warehouse(spark, job, root), _silver_pivoted(spark, root))
     return star.star_join(
         star.air_quality_fact(pivoted),
         star.date_dim(pivoted, ordered=False),
@@ -133,25 +151,25 @@ def _star(spark: SparkSession, root: str) -> DataFrame:
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row joined to its date and one chosen location row."""
-    return _star(spark, root)
+    return _star(spark, root, "star_join")
 
 
 def city_hour_averages(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded mean readings per city and hour over the star join."""
-    return city.city_hour_averages(_star(spark, root))
+    return city.city_hour_averages(_star(spark, root, "city_hour_averages"))
 
 
 def city_hour_aqi(spark: SparkSession, root: str) -> DataFrame:
     """Rounded city-hour means scored again; writes the aggregate table."""
     wh = job_warehouse(spark, "city_hour_aqi", root)
-    wh.write_dated(city.city_hour_aqi(_star(spark, root)), "agg_city_fact_hour_level", ts_column="measurement_time")
+    wh.write_dated(city.city_hour_aqi(_star(spark, root, "city_hour_aqi")), "agg_city_fact_hour_level", ts_column="measurement_time")
     return wh.read_dated("agg_city_fact_hour_level", [
         "measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS, "prominent_pollutant", "aqi"])
 
 
 def state_day_prominent_pollutant(spark: SparkSession, root: str) -> DataFrame:
     """Rounded state-day means scored again for the prominent pollutant and AQI."""
-    return city.state_day_prominent_pollutant(_star(spark, root))
+    return city.state_day_prominent_pollutant(_star(spark, root, "state_day_prominent_pollutant"))
 
 
 # --- line-mode feed ----------------------------------------------------------------------------------
@@ -196,7 +214,7 @@ def readings_city_hour(spark: SparkSession, root: str) -> DataFrame:
 def readings_star(spark: SparkSession, root: str) -> DataFrame:
     """Star schema of the line-mode feed: writes both dimensions and the fact; returns the fact."""
     wh = job_warehouse(spark, "readings_star", root)
-    pivoted = readings.readings_pivoted(_lines(spark, root))
+    pivoted = _stored_pivot(wh, readings.readings_pivoted(_lines(spark, root)))
     wh.write(star.date_dim(pivoted, ordered=False), "date_dim")
     wh.write(star.location_dim(pivoted, ordered=False), "location_dim")
     wh.write_dated(star.fact_with_time(pivoted), "air_quality_fact", keep_ts=False)
@@ -248,6 +266,32 @@ def diurnal_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.diurnal_profile(_readings_wide(spark, root))
 
 
+def pollution_episodes(spark: SparkSession, root: str, threshold: int = episodes.HIGH_AQI) -> DataFrame:
+    """Runs of network hours in which a city's AQI stayed above ``threshold``."""
+    lines = _lines(spark, root)
+    winners = checked_small_side(readings.winning_files(lines))
+    network = checked_small_side(hours.numbered_hours(winners.select(F.col("w_ts").alias("index_record_ts"))))
+    wide_rows = readings.wide_from_winning(readings.readings_latest_file(lines, winners))
+    return episodes.pollution_episodes(readings.readings_city_hour(wide_rows), network, threshold)
+
+
+def station_aqi_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the AQI of the last fifth of the scored hours from the earlier ones; stores the fitted model.
+
+    The model is kept under the job's warehouse folder, from where ``forecast.forecast`` predicts later hours.
+    """
+    wh = job_warehouse(spark, "station_aqi_forecast", root)
+    wh.write_dated(_readings_wide(spark, root).where("aqi > 0"), "scored_hours")
+    scored = wh.read_dated("scored_hours")
+    network = checked_small_side(hours.numbered_hours(scored))
+    learning = -(-network.count() * 4 // 5)
+    last = network.where(F.col("hour_idx") == learning - 1).select("hour_ts").first()
+    learnt = F.col("index_record_ts") <= ntz_literal(last["hour_ts"]) if last else F.lit(True)
+    forecast.fit_forecast(scored.where(learnt), wh)
+    places = scored.where(~learnt).select("index_record_ts", *forecast.CITY, *forecast.STATION, "aqi")
+    return forecast.forecast(places, wh)
+
+
 def city_month_aqi_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated AQI percentiles of scored station-hours per city and month."""
     return reports.city_month_aqi_percentiles(_readings_wide(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from aerolake.functions.arrays import array_length
 from aerolake.functions.readings import KNOWN_POLLUTANT_IDS, is_missing, reading_to_double
 from aerolake.functions.timestamps import epoch_micros
+from aerolake.operators.hours import numbered_hours
 from aerolake.operators.joins import checked_small_side
 from aerolake.operators.pivot import SILVER_PIVOTED_WITH
 from aerolake.operators.readings import (
@@ -82,7 +83,10 @@ def bronze_replays(raw: DataFrame) -> DataFrame:
 
 def redelivery_audit(raw: DataFrame) -> DataFrame:
     """For hours delivered by two or more files: each file's size and whether it won."""
-    docs = raw.where(F.col("index_record_ts").isNotNull()).select(
+    deliveries = F.count_distinct(F.struct("_stg_file_name", "_stg_file_load_ts"))
+    repeated = (raw.where(F.col("index_record_ts").isNotNull()).groupBy("index_record_ts").agg(deliveries.alias("n"))
+                .where("n >= 2").select("index_record_ts"))
+    docs = raw.join(checked_small_side(repeated), "index_record_ts", "left_semi").select(
         "index_record_ts", "_stg_file_name", "_stg_file_load_ts",
         array_length(station_records()).alias("records"),
         _distinct_stations(station_records()).alias("stations"),
@@ -196,24 +200,11 @@ def station_day_coverage(winning: DataFrame, wide: DataFrame) -> DataFrame:
                          F.coalesce(scorable["hours_scorable"], F.lit(0)).cast("bigint").alias("hours_scorable"))
 
 
-def _network_hours(winning: DataFrame) -> DataFrame:
-    """Distinct network hours with a dense 0-based index in time order.
-
-    The hour set is bounded by the calendar; the index is assigned by a
-    distributed ``zipWithIndex`` over the sorted hours rather than a window
-    over a single partition.
-    """
-    spark = winning.sparkSession
-    hours = winning.select("index_record_ts").distinct().orderBy("index_record_ts")
-    schema = T.StructType([T.StructField("hour_ts", T.TimestampNTZType()), T.StructField("hour_idx", T.LongType())])
-    indexed = hours.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return spark.createDataFrame(indexed, schema)
-
-
 def missing_station_hours(lines: DataFrame) -> DataFrame:
     """Each station's runs of network hours in which it sent nothing."""
-    winning = readings_latest_file(lines)
-    hours = checked_small_side(_network_hours(winning))
+    winners = checked_small_side(winning_files(lines))
+    hours = checked_small_side(numbered_hours(winners.select(F.col("w_ts").alias("index_record_ts"))))
+    winning = readings_latest_file(lines, winners)
     present = winning.select(*STATION_KEYS, "index_record_ts").distinct()
     present = present.join(hours, present["index_record_ts"] == hours["hour_ts"]).select(*STATION_KEYS, "hour_idx")
     prev = F.lag("hour_idx").over(Window.partitionBy(*STATION_KEYS).orderBy("hour_idx"))
@@ -252,7 +243,9 @@ def readings_late_files(lines: DataFrame) -> DataFrame:
     late = files.where(
         epoch_micros(F.col("_stg_file_load_ts")) - epoch_micros(F.col("index_record_ts")) > DAY_MICROS)
     late = checked_small_side(late)
-    presence = timed.select("index_record_ts", "_stg_file_name", *STATION_KEYS).distinct()
+    late_hours = checked_small_side(late.select("index_record_ts").distinct())
+    presence = (timed.join(late_hours, "index_record_ts", "left_semi")
+                .select("index_record_ts", "_stg_file_name", *STATION_KEYS).distinct())
     other = presence.alias("o").join(
         late.select(F.col("_stg_file_name").alias("late_name"), F.col("index_record_ts").alias("late_ts")),
         (F.col("o.index_record_ts") == F.col("late_ts")) & (F.col("o._stg_file_name") != F.col("late_name")),

@@ -21,11 +21,15 @@ PIVOT_KEYS = ("index_record_ts",) + SITE_COLUMNS
 READING_COLUMNS = tuple(col for _, col in POLLUTANT_COLUMNS)
 
 
+def greatest_texts() -> list[F.Column]:
+    """Aggregates: the greatest ``pollutant_avg`` text of each known pollutant id, matched exactly."""
+    pid = F.col("pollutant_id")
+    return [F.max(F.when(pid == F.lit(p), F.col("pollutant_avg"))).alias(c) for p, c in POLLUTANT_COLUMNS]
+
+
 def pivot_pollutants(lines: DataFrame) -> DataFrame:
     """Greatest ``pollutant_avg`` text per exact pollutant id; other ids still make a row."""
-    pid = F.col("pollutant_id")
-    aggs = [F.max(F.when(pid == F.lit(p), F.col("pollutant_avg"))).alias(c) for p, c in POLLUTANT_COLUMNS]
-    return lines.groupBy(*PIVOT_KEYS).agg(*aggs)
+    return lines.groupBy(*PIVOT_KEYS).agg(*greatest_texts())
 
 
 def normalize_state(state) -> F.Column:

@@ -39,9 +39,12 @@ def winning_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def readings_latest_file(lines: DataFrame) -> DataFrame:
-    """Every line of each hour's newest file, unchanged, exact repeats kept."""
-    winners = checked_small_side(winning_files(lines))
+def readings_latest_file(lines: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """Every line of each hour's newest file, unchanged, exact repeats kept.
+
+    ``winners`` are the winning files where the caller has them already.
+    """
+    winners = winners if winners is not None else checked_small_side(winning_files(lines))
     cond = (
         (F.col("index_record_ts") == F.col("w_ts"))
         & (F.col("_stg_file_load_ts") == F.col("w_load_ts"))

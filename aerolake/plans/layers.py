@@ -10,6 +10,7 @@ clean_flattened_aqi         pivoted silver rows             by snapshot_date
 aqi_final_wide              scored wide rows                by snapshot_date
 air_quality_fact            fact rows                       by snapshot_date
 _places_by_date             distinct places of each date    by snapshot_date
+_hours_by_date              distinct times of each date     by snapshot_date
 date_dim, location_dim      dimensions                      unpartitioned
 agg_city_fact_hour_level    city-hour aggregates            by snapshot_date
 ==========================  ==============================  =========================
@@ -18,10 +19,10 @@ A snapshot's winner is chosen per hour, so the rows of one date depend only on
 bronze documents of that date.  A refresh therefore reads bronze for the
 touched dates only (the filter is a set of timestamp ranges, which reaches the
 Parquet scan), rewrites just those partitions with dynamic partition
-overwrite, and rebuilds the dimensions: dates from the stored pivoted table (a
-one-column scan), places from the distinct places kept per date, which hold one
-row per place and date rather than one per station-hour.  City-hours are recomputed for the touched dates and for every date
-whose facts use a location key whose chosen name changed.
+overwrite, and rebuilds the dimensions from the distinct times and places kept per
+date, which hold one row per time, or per place and date, rather than one per
+station-hour.  City-hours are recomputed for the touched dates and for every date
+with a place whose chosen name changed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.keys import location_key
 from aerolake.operators import city, pivot, snapshots, star, wide
 from aerolake.operators.joins import materialize
 from aerolake.plans.storage import PARTITION_COLUMN, Warehouse, ensure_checkpoint_dir
@@ -44,6 +46,7 @@ LOCATION_DIM = "location_dim"
 CITY_HOUR = "agg_city_fact_hour_level"
 CHOSEN_LOCATIONS = "_chosen_locations"
 PLACES_BY_DATE = "_places_by_date"
+HOURS_BY_DATE = "_hours_by_date"
 APPLIED_BATCHES = "_applied_batches"
 
 CITY_HOUR_COLUMNS = ["measurement_time", "country", "state", "city", *wide.PUBLISHED_READINGS,
@@ -128,14 +131,15 @@ class Layers:
         self._write_places(pivoted, dynamic)
 
     def _write_places(self, pivoted: DataFrame, dynamic: bool) -> None:
-        """Distinct places per date, so the location dimension never rescans station-hours."""
+        """Distinct places and times per date, so the dimensions never rescan station-hours."""
         places = pivoted.select(F.to_date("index_record_ts").alias("place_date"), "latitude", "longitude",
                                 *snapshots.PLACE_COLUMNS).distinct()
         self.wh.write_dated(places, PLACES_BY_DATE, ts_column="place_date", dynamic=dynamic, keep_ts=False)
+        self.wh.write_dated(pivoted.select("index_record_ts").distinct(), HOURS_BY_DATE, dynamic=dynamic)
 
     def _write_dimensions(self) -> DataFrame:
         """Rebuild both dimensions from stored tables; return the new location choice."""
-        self.wh.write(star.date_dim(self.wh.read_dated(SILVER_PIVOTED, ["index_record_ts"])), DATE_DIM)
+        self.wh.write(star.date_dim(self.wh.read_dated(HOURS_BY_DATE, ["index_record_ts"])), DATE_DIM)
         places = self.wh.read_dated(PLACES_BY_DATE, ["latitude", "longitude", *snapshots.PLACE_COLUMNS])
         self.wh.write(star.location_dim(places), LOCATION_DIM)
         return star.first_location_per_key(self.wh.read(LOCATION_DIM))
@@ -185,8 +189,8 @@ class Layers:
         if not dates:
             return []
         dates = sorted(set(dates))
-        if self.wh.exists(SILVER_PIVOTED) and not self.wh.exists(PLACES_BY_DATE):
-            # A warehouse built before places were kept per date: derive them once for every date.
+        if self.wh.exists(SILVER_PIVOTED) and not self.wh.exists(HOURS_BY_DATE):
+            # A warehouse built before places and times were kept per date: derive them once for every date.
             self._write_places(self.pivoted(), dynamic=False)
         self._write_dated_layers(bronze.where(on_dates(F.col("index_record_ts"), dates)), dates)
         ensure_checkpoint_dir(self.wh.spark)
@@ -196,7 +200,8 @@ class Layers:
             previous = self.wh.read(CHOSEN_LOCATIONS)
             changed = chosen.exceptAll(previous).select("location_id").union(
                 previous.exceptAll(chosen).select("location_id")).distinct()
-            using = self.wh.read(FACT).join(changed, "location_id", "left_semi").select(PARTITION_COLUMN).distinct()
+            places = self.wh.read(PLACES_BY_DATE).withColumn("location_id", location_key(F.col("latitude"), F.col("longitude")))
+            using = places.join(changed, "location_id", "left_semi").select(PARTITION_COLUMN).distinct()
             city_dates.update(r[PARTITION_COLUMN] for r in using.collect())
         self._write_city_hour(sorted(city_dates))
         self.wh.write(chosen, CHOSEN_LOCATIONS)  # last: after a stop, the names still differ and their dates are redone

@@ -19,13 +19,20 @@ from aerolake.streaming.ingest import start_ingest
 
 
 def publish_if_missing(layers: Layers, bronze: BronzeTable) -> None:
-    """Build every table from the current bronze when nothing is published yet."""
+    """Build every table from the current bronze when nothing is published yet.
+
+    Without documents from elsewhere, the load batches are merged like any others.
+    """
     if layers.applied() is None:
-        layers.rebuild(bronze.all(), bronze.batches())
+        if bronze.base is None:
+            layers.merge(bronze)
+        else:
+            layers.rebuild(bronze.all(), bronze.batches())
 
 
 def start_refresh(listing: DataFrame, bronze: BronzeTable, layers: Layers, checkpoint: str,
-                  quarantine_path: str, once: bool = True, interval: str = "60 minutes") -> StreamingQuery:
+                  quarantine_path: str, once: bool = True, interval: str = "60 minutes",
+                  copies: bool = True) -> StreamingQuery:
     """Start the stream that loads landed files and refreshes the touched dates."""
     publish_if_missing(layers, bronze)
 
@@ -33,4 +40,4 @@ def start_refresh(listing: DataFrame, bronze: BronzeTable, layers: Layers, check
         layers.merge(bronze, batch if appended else None)
 
     return start_ingest(listing, bronze, checkpoint, quarantine_path, once=once, interval=interval,
-                        on_batch=refresh)
+                        on_batch=refresh, copies=copies)
