@@ -1,39 +1 @@
 """Column expressions shared by every layer."""
-
-from aerolake.functions.timestamps import parse_day_first_timestamp, calendar_parts
-from aerolake.functions.readings import (
-    POLLUTANT_COLUMNS,
-    MISSING_MARKER,
-    reading_to_int,
-)
-from aerolake.functions.scoring import (
-    SCORING_ORDER,
-    PROMINENT_LABELS,
-    prominent_pollutant,
-    particulate_ok,
-    gas_count,
-    sub_index_criteria,
-    aqi_score,
-    score_columns,
-)
-from aerolake.functions.keys import date_key, location_key, reading_key, stable_id
-
-__all__ = [
-    "parse_day_first_timestamp",
-    "calendar_parts",
-    "POLLUTANT_COLUMNS",
-    "MISSING_MARKER",
-    "reading_to_int",
-    "SCORING_ORDER",
-    "PROMINENT_LABELS",
-    "prominent_pollutant",
-    "particulate_ok",
-    "gas_count",
-    "sub_index_criteria",
-    "aqi_score",
-    "score_columns",
-    "date_key",
-    "location_key",
-    "reading_key",
-    "stable_id",
-]
