@@ -4,6 +4,8 @@ Texts are read as templates.  Words are lower-cased and freed of punctuation at
 their ends; numbers, units after a number, and names (capitalised words inside a
 sentence) become typed placeholders, whose original values are kept as slots.
 Windows of five template words are hashed and joined with those of the benchmark.
+Capitals don't always mark names, as in headings or texts in one case, so each window
+is also hashed with its names as literal words, and counts if either hash is found.
 
 Windows of one item that lie at the same shift in a document form a run.  Within a run,
 changed slots must be consistent: one value of the item is replaced by one value of the
@@ -30,6 +32,8 @@ LITERAL_WORDS = 2
 BLOCK_WINDOWS = 4_000_000
 
 NUMBER, UNIT, NAME = 1, 2, 3
+#: Each reading of a text replaces the kinds up to this one by placeholders.
+READINGS = (UNIT, NAME)
 UNITS = """% $ € £ ° °c °f mm cm m km in inch inches ft foot feet yd yard yards mile miles mph kmh km/h
 mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons tonne tonnes
 ml cl l litre litres liter liters gallon gallons cup cups ms s sec second seconds min minute minutes
@@ -55,12 +59,12 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(units.hashes(units.offsets[:-1], units.offsets[1:]))
 
 
-def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, template hash and slot value (0 for a literal) of every word."""
+def marked_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash of the lower-cased word, and kind (0 for a literal) of every word."""
     starts, ends = texts.words
     row = texts.word_text
     if not len(starts):
-        return row, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return row, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     lowered, capital = _lowered(texts.raw)
     solid = np.append(np.flatnonzero(~PUNCTUATION[texts.raw]), len(texts.raw) + 1)
     core = solid[np.searchsorted(solid, starts)]
@@ -74,38 +78,56 @@ def templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.zeros(len(starts), bool)  # follows another word of the same sentence
     inner[1:] = (row[1:] == row[:-1]) & ~SENTENCE_END[texts.raw[ends[:-1] - 1]] & (lines[starts[1:]] == lines[ends[:-1]])
     unit = inner & np.isin(words, UNIT_HASHES) & np.concatenate(([False], number[:-1]))
-    kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(inner & capital[core], NAME, 0)))
-    return row, np.where(kind > 0, mixed(kind.astype(np.uint64)), words), np.where(kind > 0, words | np.uint64(1), np.uint64(0))
+    return row, words, np.where(number, NUMBER, np.where(unit, UNIT, np.where(inner & capital[core], NAME, 0)))
 
 
 UNIT_HASHES = _unit_hashes()
 
 
-def windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place of the first word, hash and slots of each window with enough literal words."""
-    row, words, slots = templates(texts)
+def windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place of the first word, hash, slots and ``free`` of each window with enough literal words.
+
+    A window is returned once per reading that differs: with its names as literal words, and as placeholders.
+    Slots hold all words, whatever the reading; their last two bits are 1 for numbers and units, else 0.
+    ``free`` tells whether enough literal words are left beside the names.
+    """
+    row, words, kind = marked_words(texts)
     n = max(len(words) - WINDOW + 1, 0)
-    literal = np.concatenate(([0], np.cumsum(slots == 0)))
-    at = np.flatnonzero((row[:n] == row[WINDOW - 1:][:n]) & (literal[WINDOW:][:n] - literal[:n] >= LITERAL_WORDS))
-    found = np.zeros(len(at), np.uint64)
-    for step in range(WINDOW):
-        found = mixed(found + words[at + step])
-    place = at - np.searchsorted(row, row[at])
-    return row[at], place, found.view(np.int64), slots.view(np.int64)[at[:, None] + np.arange(WINDOW)]
+    slots = (words & ~np.uint64(3) | np.isin(kind, (NUMBER, UNIT))).view(np.int64)
+
+    def in_window(flags: np.ndarray) -> np.ndarray:
+        total = np.concatenate(([0], np.cumsum(flags)))
+        return total[WINDOW:][:n] - total[:n]
 
+    whole = row[WINDOW - 1:][:n] == row[:n]
+    free = in_window(kind == 0) >= LITERAL_WORDS
+    places, hashes = [], []
+    for last in READINGS:
+        replaced = (kind > 0) & (kind <= last)
+        template = np.where(replaced, mixed(kind.astype(np.uint64)), words)
+        at = whole & (in_window(~replaced) >= LITERAL_WORDS)
+        at = np.flatnonzero(at if last == READINGS[0] else at & (in_window(kind == last) > 0))
+        found = np.zeros(len(at), np.uint64)
+        for step in range(WINDOW):
+            found = mixed(found + template[at + step])
+        places.append(at)
+        hashes.append(found.view(np.int64))
+    at = np.concatenate(places)
+    return row[at], at - np.searchsorted(row, row[at]), np.concatenate(hashes), slots[at[:, None] + np.arange(WINDOW)], free[at]
 
-WINDOW_SCHEMA = "place long, template long, slots array<long>"
+
+WINDOW_SCHEMA = "place long, template long, slots array<long>, free boolean"
 
 
 def _window_rows(ids: pa.Array, name: str, found: tuple, keep=slice(None)) -> pa.RecordBatch:
-    row, place, template, slots = (part[keep] for part in found)
+    row, place, template, slots, free = (part[keep] for part in found)
     lists = pa.FixedSizeListArray.from_arrays(pa.array(slots.ravel()), WINDOW).cast(pa.list_(pa.int64()))
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(place), pa.array(template), lists],
-                                      [name, "place", "template", "slots"])
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(place), pa.array(template), lists, pa.array(free)],
+                                      [name, "place", "template", "slots", "free"])
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, place, template, slots)`` of all items."""
+    """``(item_id, place, template, slots, free)`` of all items."""
 
     def run(batches):
         for batch in batches:
@@ -117,7 +139,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def matching_windows(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``(doc_id, place, template, slots)`` of the document windows whose template is among ``wanted``."""
+    """``(doc_id, place, template, slots, free)`` of the document windows whose template is among ``wanted``."""
     wanted = np.sort(wanted)
 
     def run(batches):
@@ -137,11 +159,19 @@ def matching_windows(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             .mapInArrow(run, f"doc_id long, {WINDOW_SCHEMA}"))
 
 
+#: The words of a joined window that differ between item (ours) and document (theirs); literal words never do.
+CHANGES = """filter(zip_with(slots, doc_slots, (ours, theirs) -> struct(shiftright(ours, 2) AS ours, shiftright(theirs, 2) AS theirs,
+    (ours | theirs) & 3 AS kind)), c -> c.ours <> c.theirs)"""
+#: Two changes that replace one value by two, or two values by one.
+CLASH = "(a.ours = b.ours) <> (a.theirs = b.theirs)"
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, similarity, exact)``: the benchmark items that each document contains.
 
-    ``similarity`` is the share of the item's windows found in consistent runs, and ``exact`` tells
-    whether all their slots hold the item's own values.  Null and empty texts contain nothing and
+    ``similarity`` is the share of the item's windows found in consistent runs: of all, or of those with enough
+    literal words beside their names if that share is larger.  ``exact`` tells whether all words found are the
+    item's own, apart from case.  Null and empty texts contain nothing and
     are found nowhere, nor are items with fewer than five words.  Repeated items are reported under each id, repeated
     documents once.  Benchmarks of any size are searched, in passes of ``BLOCK_WINDOWS`` windows.
     """
@@ -154,21 +184,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         matches = matching_windows(docs, part["template"].to_numpy(np.int64))
         found = matches if found is None else found.union(matches)
     found = stored(found, "matching-windows")  # few rows, and read twice below
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
-    # One row per word of each joined window; literal words have slot 0 on both sides.
-    pairs = (found.withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
+    counts = [F.countDistinct("place"), F.countDistinct(F.when(F.col("free"), F.col("place")))]
+    sizes = items.groupBy("item_id").agg(counts[0].alias("n_windows"), counts[1].alias("n_free"))
+    pairs = (found.select("doc_id", "template", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
              .join(items, "template")
-             .withColumn("shift", F.col("doc_place") - F.col("place"))
-             .withColumn("slot", F.explode(F.arrays_zip(F.col("slots").alias("ours"), F.col("doc_slots").alias("theirs")))))
-    run = ["doc_id", "item_id", "shift"]
-    changed = (pairs.where("slot.ours <> slot.theirs").select(*run, "slot").distinct()
-               .groupBy(*run).agg(F.count("*").alias("n"), F.countDistinct("slot.ours").alias("ours"),
-                                  F.countDistinct("slot.theirs").alias("theirs")))
-    return (pairs.select(*run, "place").distinct().join(changed, run, "left")
-            .where("n IS NULL OR (n = ours AND n = theirs)")
-            .groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("n_found"),
-                                              F.max("n").isNull().alias("exact"))
-            .join(sizes, "item_id").withColumn("similarity", F.col("n_found") / F.col("n_windows"))
+             .select("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "place", "free",
+                     F.expr(CHANGES).alias("changes")))
+    runs = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "free", "changes")).alias("windows"))
+            .withColumn("changed", F.array_distinct(F.flatten("windows.changes")))
+            .where(f"NOT exists(changed, a -> exists(changed, b -> {CLASH}))"))
+    return (runs.select("doc_id", "item_id", F.explode("windows").alias("window")).select("doc_id", "item_id", "window.*")
+            .groupBy("doc_id", "item_id").agg(counts[0].alias("found"), counts[1].alias("found_free"),
+                                              (F.max(F.size("changes")) == 0).alias("exact"))
+            .join(sizes, "item_id")
+            .withColumn("similarity", F.expr("greatest(found / n_windows, found_free / nullif(n_free, 0))"))
             .where(F.col("similarity") >= similarity).select("doc_id", "item_id", "similarity", "exact"))
 
 

@@ -33,9 +33,17 @@ def test_copies_and_new_parameters(spark, monkeypatch):
     assert found(spark, texts, []) == found(spark, [], items) == {}
 
 
+def test_copies_in_one_case(spark):
+    noun = "Der Hund trägt den Ball über die Wiese, und die Katze sieht dem Hund vom Zaun aus zu."
+    texts = [ITEM.upper(), ITEM.lower(), noun.lower(), noun.upper(), ITEM.upper().replace("12", "40"), ITEM, NEW_VALUES]
+    assert found(spark, texts, [ITEM, noun, ITEM.upper()]) == {
+        (0, 0): True, (1, 0): True, (2, 1): True, (3, 1): True, (4, 0): False, (5, 0): True, (6, 0): False,
+        (0, 2): True, (1, 2): True, (4, 2): False, (5, 2): True}
+
+
 def test_planted_passages_match_a_plain_search(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").collect()
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
-    plain = {(d.doc_id, b.item_id) for d in docs for b in items if b.text in d.text}
+    plain = {(d.doc_id, b.item_id) for d in docs for b in items if b.text.lower() in d.text.lower()}
     assert plain == {(r.doc_id, r.item_id) for r in decontamination.document_leaks(spark, root).collect()}
