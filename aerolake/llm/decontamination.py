@@ -8,9 +8,9 @@ Capitals don't always mark names, as in headings or texts in one case, so each w
 is also hashed with its names as literal words, and counts if either hash is found.
 
 Windows of one item that lie at the same shift in a document form a run.  Within a run,
-changed slots must be consistent: one value of the item is replaced by one value of the
-document, and the other way round.  A question with new numbers passes, unrelated text
-that happens to share a pattern does not.  A document contains an item when its
+changed names must be consistent: one name of the item is replaced by one name of the
+document, and the other way round.  Numbers and units may change freely, since new values
+often coincide.  A document contains an item when its
 consistent runs cover at least 80 % of the item's windows.
 """
 
@@ -162,7 +162,7 @@ def matching_windows(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 #: The words of a joined window that differ between item (ours) and document (theirs); literal words never do.
 CHANGES = """filter(zip_with(slots, doc_slots, (ours, theirs) -> struct(shiftright(ours, 2) AS ours, shiftright(theirs, 2) AS theirs,
     (ours | theirs) & 3 AS kind)), c -> c.ours <> c.theirs)"""
-#: Two changes that replace one value by two, or two values by one.
+#: Two changes that replace one name by two, or two names by one.
 CLASH = "(a.ours = b.ours) <> (a.theirs = b.theirs)"
 
 
@@ -191,8 +191,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
              .select("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "place", "free",
                      F.expr(CHANGES).alias("changes")))
     runs = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "free", "changes")).alias("windows"))
-            .withColumn("changed", F.array_distinct(F.flatten("windows.changes")))
-            .where(f"NOT exists(changed, a -> exists(changed, b -> {CLASH}))"))
+            .withColumn("names", F.expr("filter(array_distinct(flatten(windows.changes)), c -> c.kind = 0)"))
+            .where(f"NOT exists(names, a -> exists(names, b -> {CLASH}))"))
     return (runs.select("doc_id", "item_id", F.explode("windows").alias("window")).select("doc_id", "item_id", "window.*")
             .groupBy("doc_id", "item_id").agg(counts[0].alias("found"), counts[1].alias("found_free"),
                                               (F.max(F.size("changes")) == 0).alias("exact"))

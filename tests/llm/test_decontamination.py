@@ -41,6 +41,14 @@ def test_copies_in_one_case(spark):
         (0, 2): True, (1, 2): True, (4, 2): False, (5, 2): True}
 
 
+def test_new_numbers_may_coincide(spark):
+    item = "The farmer puts 3 apples and 5 pears into a basket, then takes 5 apples out and adds 2 kg of plums."
+    equal = item.replace("3", "4").replace("5", "4")
+    apart = item.replace("5 pears", "7 pears").replace("5 apples", "9 apples").replace("kg", "pounds")
+    assert found(spark, [equal, apart, item], [item, equal]) == {
+        (0, 0): False, (1, 0): False, (2, 0): True, (0, 1): True, (1, 1): False, (2, 1): False}
+
+
 def test_planted_passages_match_a_plain_search(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").collect()
