@@ -5,11 +5,13 @@ their ends; numbers, units after a number, and names (capitalised words inside a
 sentence) become typed placeholders, whose original values are kept as slots.
 Windows of five template words are hashed and joined with those of the benchmark.
 Capitals don't always mark names, as in headings or texts in one case, so each window
-is also hashed with its names as literal words, and counts if either hash is found.
+is also hashed with its names as literal words; and since a capitalised word that starts
+a sentence may be a name, once more with such words as names.  It counts if any hash is found.
 
 Windows of one item that lie at the same shift in a document form a run.  Within a run,
 changed names must be consistent: one name of the item is replaced by one name of the
-document, and the other way round.  Numbers and units may change freely, since new values
+document, and the other way round.  A changed word at a sentence start that fits no such
+replacement discounts only the windows that hold it.  Numbers and units may change freely, since new values
 often coincide.  A document contains an item when its
 consistent runs cover at least 80 % of the item's windows.
 """
@@ -31,9 +33,10 @@ LITERAL_WORDS = 2
 #: Distinct benchmark windows that one pass over the documents looks for (8 bytes each).
 BLOCK_WINDOWS = 4_000_000
 
-NUMBER, UNIT, NAME = 1, 2, 3
+#: ``START`` is a capitalised word at the start of a sentence: a name or not.
+NUMBER, UNIT, NAME, START = 1, 2, 3, 4
 #: Each reading of a text replaces the kinds up to this one by placeholders.
-READINGS = (UNIT, NAME)
+READINGS = (UNIT, NAME, START)
 UNITS = """% $ € £ ° °c °f mm cm m km in inch inches ft foot feet yd yard yards mile miles mph kmh km/h
 mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons tonne tonnes
 ml cl l litre litres liter liters gallon gallons cup cups ms s sec second seconds min minute minutes
@@ -78,7 +81,7 @@ def marked_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.zeros(len(starts), bool)  # follows another word of the same sentence
     inner[1:] = (row[1:] == row[:-1]) & ~SENTENCE_END[texts.raw[ends[:-1] - 1]] & (lines[starts[1:]] == lines[ends[:-1]])
     unit = inner & np.isin(words, UNIT_HASHES) & np.concatenate(([False], number[:-1]))
-    return row, words, np.where(number, NUMBER, np.where(unit, UNIT, np.where(inner & capital[core], NAME, 0)))
+    return row, words, np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital[core], np.where(inner, NAME, START), 0)))
 
 
 UNIT_HASHES = _unit_hashes()
@@ -87,24 +90,25 @@ UNIT_HASHES = _unit_hashes()
 def windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, place of the first word, hash, slots and ``free`` of each window with enough literal words.
 
-    A window is returned once per reading that differs: with its names as literal words, and as placeholders.
-    Slots hold all words, whatever the reading; their last two bits are 1 for numbers and units, else 0.
+    A window is returned once per reading that differs: with its names as literal words, as placeholders,
+    and as placeholders together with the capitalised words at sentence starts.  Slots hold all words, whatever
+    the reading; their last two bits are 1 for numbers and units, 2 for sentence starts, else 0.
     ``free`` tells whether enough literal words are left beside the names.
     """
     row, words, kind = marked_words(texts)
     n = max(len(words) - WINDOW + 1, 0)
-    slots = (words & ~np.uint64(3) | np.isin(kind, (NUMBER, UNIT))).view(np.int64)
+    slots = (words & ~np.uint64(3) | np.array([0, 1, 1, 0, 2], np.uint64)[kind]).view(np.int64)
 
     def in_window(flags: np.ndarray) -> np.ndarray:
         total = np.concatenate(([0], np.cumsum(flags)))
         return total[WINDOW:][:n] - total[:n]
 
     whole = row[WINDOW - 1:][:n] == row[:n]
-    free = in_window(kind == 0) >= LITERAL_WORDS
+    free = in_window((kind == 0) | (kind == START)) >= LITERAL_WORDS
     places, hashes = [], []
     for last in READINGS:
         replaced = (kind > 0) & (kind <= last)
-        template = np.where(replaced, mixed(kind.astype(np.uint64)), words)
+        template = np.where(replaced, mixed(np.minimum(kind, NAME).astype(np.uint64)), words)
         at = whole & (in_window(~replaced) >= LITERAL_WORDS)
         at = np.flatnonzero(at if last == READINGS[0] else at & (in_window(kind == last) > 0))
         found = np.zeros(len(at), np.uint64)
@@ -191,8 +195,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
              .select("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "place", "free",
                      F.expr(CHANGES).alias("changes")))
     runs = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "free", "changes")).alias("windows"))
-            .withColumn("names", F.expr("filter(array_distinct(flatten(windows.changes)), c -> c.kind = 0)"))
-            .where(f"NOT exists(names, a -> exists(names, b -> {CLASH}))"))
+            .withColumn("names", F.expr("filter(array_distinct(flatten(windows.changes)), c -> c.kind <> 1)"))
+            .where(f"NOT exists(names, a -> a.kind = 0 AND exists(names, b -> b.kind = 0 AND {CLASH}))")
+            .withColumn("windows", F.expr(f"""filter(windows, w -> NOT exists(w.changes, a -> a.kind = 2
+                AND exists(names, b -> {CLASH})))""")))
     return (runs.select("doc_id", "item_id", F.explode("windows").alias("window")).select("doc_id", "item_id", "window.*")
             .groupBy("doc_id", "item_id").agg(counts[0].alias("found"), counts[1].alias("found_free"),
                                               (F.max(F.size("changes")) == 0).alias("exact"))

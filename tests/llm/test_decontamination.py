@@ -49,6 +49,15 @@ def test_new_numbers_may_coincide(spark):
         (0, 0): False, (1, 0): False, (2, 0): True, (0, 1): True, (1, 1): False, (2, 1): False}
 
 
+def test_new_names_at_sentence_starts(spark):
+    item = ("Anna walks along the old canal every morning before work and counts the boats. "
+            "Anna writes all of the totals into a small book that she keeps at home.")
+    other_word = item.replace("Anna writes", "Then writes")
+    texts = [item.replace("Anna", "Émile"), f"Question: {item.replace('Anna', 'Émile')}", f"so {item.replace('Anna', 'Émile')}",
+             item.replace("Anna walks", "Émile walks").replace("Anna writes", "Boris writes"), other_word]
+    assert found(spark, texts, [item]) == {(0, 0): False, (1, 0): False, (2, 0): False, (4, 0): False}
+
+
 def test_planted_passages_match_a_plain_search(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").collect()
