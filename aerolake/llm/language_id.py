@@ -11,6 +11,8 @@ Four kinds of evidence meet as log-probabilities per language:
 What a declaration, suffix or host says about the language is estimated from the corpus itself,
 by grouped sums of the probabilities that the texts alone give.  A text without letters shows nothing
 and is rejected, whatever surrounds it, and so is one whose best language stays doubtful.
+So is a text in none of the known languages: even if each trigram counts for the language that it
+suits best, such a text stays far less likely than the language's own texts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ TEXT_WEIGHT = 0.3
 #: Observations that the wider level is worth when it smooths a narrower one.
 SMOOTHING = 5.0
 MIN_LETTERS = 2
+#: How far a text's mean log-probability of a trigram may lie below what is usual for its language,
+#: and by how many standard errors more, since short texts vary.
+UNUSUAL, STANDARD_ERRORS = 1.5, 3.0
 MIN_CONFIDENCE = 0.5
 
 HIDDEN = re.compile(rb"<(script|style|title)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
@@ -67,15 +72,22 @@ class TextModel:
         self.languages = sorted(sums["lang"].unique())
         table = np.zeros((len(self.languages), BINS))
         table[sums["lang"].map({lang: i for i, lang in enumerate(self.languages)}), sums["bin"]] = sums["total"]
-        table = (table + 0.5) / (table.sum(axis=1, keepdims=True) + 0.5 * BINS)
-        self.weights = TEXT_WEIGHT * np.log(table).astype(np.float32)
-
-    def evidence(self, texts: Texts) -> np.ndarray:
-        """Log-likelihood of each text per language, relative to the best one."""
+        sizes = table.sum(axis=1, keepdims=True)
+        # Mean and spread over the language's own trigrams, each judged by all others, as in a new text.
+        share, others = table / sizes, np.log((np.maximum(table - 1, 0) + 0.5) / (sizes + 0.5 * BINS))
+        self.usual = (share * others).sum(axis=1)
+        self.spread = np.sqrt((share * others ** 2).sum(axis=1) - self.usual ** 2)
+        self.weights = TEXT_WEIGHT * np.log((table + 0.5) / (sizes + 0.5 * BINS)).astype(np.float32)
+
+    def evidence(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihood of each text per language, relative to the best one, and whether any known language fits."""
         bins, counts = trigrams(texts)
-        found = np.stack([np.diff(np.concatenate(([0], np.cumsum(weights[bins] * counts, dtype=float)))[texts.offsets])
-                          for weights in self.weights], axis=1)
-        return found - found.max(axis=1, keepdims=True)
+        *found, closest = (np.diff(np.concatenate(([0], np.cumsum(weights[bins] * counts, dtype=float)))[texts.offsets])
+                           for weights in (*self.weights, self.weights.max(axis=0)))
+        found = np.stack(found, axis=1)
+        best, n = found.argmax(axis=1), np.maximum(texts.per_text(counts), 1)
+        least = self.usual[best] - UNUSUAL - STANDARD_ERRORS * self.spread[best] / np.sqrt(TEXT_WEIGHT * n)
+        return found - found.max(axis=1, keepdims=True), closest / TEXT_WEIGHT / n >= least
 
 
 def learnt(docs: DataFrame) -> TextModel:
@@ -137,8 +149,8 @@ def identified(texts: DataFrame, model: TextModel) -> DataFrame:
     """``(id, language, confidence, kept)`` for every row of ``texts(id, text, declared, suffix, domain, host)``.
 
     ``id`` may have any type.  A null declaration says nothing; null parts of an address count as one
-    value of their own.  Texts with fewer than two letters (null and empty ones included) get language null,
-    confidence 0 and ``kept`` false; so does every text when the model knows no language.  Others
+    value of their own.  Texts with fewer than two letters (null and empty ones included) and texts in a
+    language unknown to the model get language null, confidence 0 and ``kept`` false.  Others
     are kept from a confidence of one half.  Repeated rows are returned as often as they occur.
     """
     n = len(model.languages)
@@ -151,21 +163,21 @@ def identified(texts: DataFrame, model: TextModel) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 found = Texts(part["text"])
-                evidence = model.evidence(found)
+                evidence, known = model.evidence(found)
                 chances = np.exp(evidence)
                 chances /= chances.sum(axis=1, keepdims=True)
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), n).cast(pa.list_(pa.float64()))
                          for v in (evidence, chances)]
-                letters = found.per_text(FOLDED[found.raw] != 32)
-                yield pa.RecordBatch.from_arrays([part["id"], *(part[c] for c in around), pa.array(letters), *lists],
-                                                 ["id", *around, "letters", "evidence", "chances"])
+                telling = known & (found.per_text(FOLDED[found.raw] != 32) >= MIN_LETTERS)
+                yield pa.RecordBatch.from_arrays([part["id"], *(part[c] for c in around), pa.array(telling), *lists],
+                                                 ["id", *around, "telling", "evidence", "chances"])
 
     schema = ", ".join([f"id {texts.schema['id'].dataType.simpleString()}", *(f"{c} string" for c in around),
-                        "letters long, evidence array<double>, chances array<double>"])
+                        "telling boolean, evidence array<double>, chances array<double>"])
     rows = stored(texts.select("id", F.col("text").cast("binary"), "declared",
                                *(F.coalesce(c, F.lit("")).alias(c) for c in around[1:])).mapInArrow(read, schema),
                   "language-evidence")
-    telling = rows.where(F.col("letters") >= MIN_LETTERS)
+    telling = rows.where("telling")
     sums = telling.agg(*(F.sum(F.col("chances")[i]) for i in range(n)), F.count("*")).first()
     overall = [((total or 0.0) + SMOOTHING / n) / (sums[-1] + SMOOTHING) for total in sums[:-1]]
     score = F.zip_with(F.zip_with("evidence", "prior", lambda e, p: e + F.log(p)),
@@ -176,7 +188,7 @@ def identified(texts: DataFrame, model: TextModel) -> DataFrame:
               .withColumn("confidence", 1 / F.aggregate("score", F.lit(0.0), lambda total, s: total + F.exp(s - best)))
               .withColumn("language", F.array(*map(F.lit, model.languages))[F.array_position("score", best).cast("int") - 1]))
     return (scored.select("id", "language", "confidence", (F.col("confidence") >= MIN_CONFIDENCE).alias("kept"))
-            .union(rows.where(F.col("letters") < MIN_LETTERS).select("id", *nothing)))
+            .union(rows.where("NOT telling").select("id", *nothing)))
 
 
 def of_documents(docs: DataFrame) -> DataFrame:

@@ -27,6 +27,18 @@ def test_held_out_documents(documents, model):
     assert sum(r.kept for r in found) >= 249
 
 
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_texts_in_an_unknown_language(documents, lang):
+    others = language_id.learnt(documents.where(f"lang <> '{lang}'"))
+    long = documents.where("length(text) > 300")
+    langs = {r.doc_id: r.lang for r in long.select("doc_id", "lang").collect()}
+    kept = {True: [], False: []}
+    for r in language_id.identified(language_id.of_documents(long), others).collect():
+        kept[langs[r.id.doc_id] == lang].append(r.kept)
+    assert len(kept[True]) > 50 and sum(kept[True]) <= 0.02 * len(kept[True])
+    assert sum(kept[False]) >= 0.99 * len(kept[False])
+
+
 def test_evidence_around_a_doubtful_text(spark, model):
     plain = [(i, text, lang, suffix, f"site.{suffix}", f"{lang}.site.{suffix}") for i, (text, lang, suffix) in enumerate(
         [("the and of that with this was from", "en", "uk"), ("der die und nicht eine von sich mit", "de", "at")] * 30)]
