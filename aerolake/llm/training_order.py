@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.bpe import PATTERN, VOCABULARY, joins_blank, read_ranks
 from aerolake.llm.permutation import permuted
-from aerolake.llm.tables import documents, stored
+from aerolake.llm.tables import documents, new_folder, stored
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 32_768
@@ -30,13 +30,18 @@ KEY = 7_919
 REMEMBERED_WORDS = 500_000
 
 
+def id_type(ranks: dict) -> np.dtype:
+    """Little-endian type that holds every id of the vocabulary and the end mark."""
+    return np.dtype("<u2" if len(ranks) < 2 ** 16 else "<u4")
+
+
 class Encoder:
     """Token ids as bytes, with a bounded memory of the stretches between blanks."""
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self.library = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.kind = np.dtype("<u2" if len(ranks) < 2 ** 16 else "<u4")
+        self.kind = id_type(ranks)
         self.code = "H" if self.kind.itemsize == 2 else "I"
         self.end = np.array([len(ranks)], self.kind).tobytes()
         self.words: dict[str, bytes | None] = {}
@@ -133,6 +138,35 @@ def write_shards(ordered: DataFrame, folder: str) -> None:
     ordered.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").text(folder)
 
 
+def read_shards(spark, folder: str, record_bytes: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """``(shard, slot, ids)`` of the records of ``record_bytes`` bytes in the shards that ``write_shards`` wrote.
+
+    The records of a shard come in slot order.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                records = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, record_bytes + 1)
+                for start in range(0, len(records), 1024):
+                    ids = records[start:start + 1024, :-1]
+                    n, slot = len(ids), shard * shard_sequences + start
+                    ends = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * record_bytes)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, shard, np.int32)), pa.array(np.arange(slot, slot + n)),
+                         pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(ids.tobytes())])], ["shard", "slot", "ids"])
+
+    files = spark.read.format("binaryFile").load(folder)
+    return (files.select(F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"), "content")
+            .mapInArrow(run, "shard int, slot long, ids binary"))
+
+
 def document_order(spark, root: str, folder: str | None = None) -> DataFrame:
-    """Training order of the documents under ``root``; ``folder`` holds the vocabulary (default TOKENIZER_DIR)."""
-    return training_order(documents(spark, root), os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Training order of the documents under ``root``, written as shards and read back from them.
+
+    ``folder`` holds the vocabulary (default TOKENIZER_DIR).
+    """
+    vocabulary = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    shards = new_folder(spark, "shards")
+    write_shards(training_order(documents(spark, root), vocabulary), shards)
+    return read_shards(spark, shards, SEQUENCE_TOKENS * id_type(read_ranks(vocabulary)).itemsize)

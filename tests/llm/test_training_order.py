@@ -40,7 +40,18 @@ def test_shards_hold_every_sequence_once(spark, tmp_path):
         with open(path, "rb") as shard:
             shard.seek(row.slot % 100 * 33)
             assert shard.read(33) == bytes(row.ids) + b"\n"
+    assert sorted(order.read_shards(spark, folder, 32, 100).collect()) == sorted(rows)
 
 
-def test_empty_table(spark):
-    assert order.training_order(spark.createDataFrame([], "text string"), PATH).collect() == []
+def test_documents_are_read_from_their_shards(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = order.document_order(spark, root)
+    assert all("/shards-" in path and "/shard=" in path for path in found.inputFiles()) and found.inputFiles()
+    assert sorted(found.collect()) == sorted(order.training_order(order.documents(spark, root), PATH).collect())
+
+
+def test_empty_table(spark, tmp_path):
+    ordered = order.training_order(spark.createDataFrame([], "text string"), PATH)
+    assert ordered.collect() == []
+    order.write_shards(ordered, str(tmp_path / "shards"))
+    assert order.read_shards(spark, str(tmp_path / "shards"), 32).collect() == []
