@@ -35,8 +35,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep one document of each group of near-duplicates: the one with the least id, or any if no id is known.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = stored(found.select(F.col("doc_id").alias("row"), "component_id"), "document-groups")
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("hash"), "row")
+    first = (groups.join(rows.select("row", rank.alias("rank")), "row")
+             .groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+             .select("component_id", F.col("first.row").alias("first")))
+    dropped = groups.join(checked_small_side(first), "component_id").where("row <> first").select("row")
+    return rows.join(checked_small_side(dropped), "row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

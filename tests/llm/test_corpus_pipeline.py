@@ -31,6 +31,13 @@ def test_decisions(spark, tmp_path):
     assert {r.doc_id: r.text for r in corpus_pipeline.run(spark, root).collect()} == {i: t for i, (t, _) in kept[3].items()}
 
 
+def test_one_is_left_of_each_group_with_repeated_or_null_ids(spark):
+    rows = [(None, text(0)), (1, text(0)), (1, text(0)), (None, text(5000)), (None, text(5000)), (2, text(9000)), (2, text(20000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[1], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_small_catalog(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
     assert 500 < found.count() < 1000
