@@ -13,7 +13,8 @@ task and the counts of the tasks before, and the plan says where the n-th piece
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -28,56 +29,55 @@ from aerolake.operators.joins import checked_small_side
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
-END = 1
+#: The end mark, id 1, as it is written.
+END_BYTES = array("I", [1]).tobytes()
 #: Words up to this many bytes are remembered within a task, up to this many words.
 SHORT_WORD, REMEMBERED_WORDS = 40, 500_000
-#: Stands between words that are encoded together; words that hold it are encoded alone.
-MARK = b"\0"
-SEPARATOR = b" " + MARK + b" "
+#: Words of Latin letters, digits and signs, and the parts into which the vocabulary's pattern cuts them once in small letters.
+LATIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on.
+UNSEEN = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xFF and byte != 0xAD)]
+WRITTEN = {byte: 0x100 + i for i, byte in enumerate(UNSEEN)}
 BATCH_BYTES = 4_000_000
 
 
 class WordEncoder:
     """Token ids of texts for a vocabulary that ignores white space.
 
-    No token reaches across white space, so words are encoded once and remembered.
+    No token reaches across white space, so words are encoded once and remembered.  Latin words go straight to
+    the library's merge rules, part by part; all others take its whole path.
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.library.no_truncation()
-        self.mark, = self._ids(MARK.decode())
+        self.merges = self.library.model
         self.words: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        found, = self.library.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text, followed by the end mark."""
-        end = np.array([END], "<u4").tobytes()
-        for text in texts:
-            words = text.split()
-            new = {word for word in words if word not in self.words}
-            if len(self.words) + len(new) > REMEMBERED_WORDS:
-                self.words, new = {}, set(words)
-            self._learn(list(new))
-            yield b"".join(map(self.words.__getitem__, words)) + end
-            for word in new:
-                if len(word) > SHORT_WORD:
-                    del self.words[word]
-
-    def _learn(self, words: list[bytes]) -> None:
-        marked = [word for word in words if MARK in word]
-        self.words.update((word, self._ids(word.decode()).tobytes()) for word in marked)
-        plain = [word for word in words if MARK not in word] if marked else words
-        if plain:
-            ids = self._ids(SEPARATOR.join(plain).decode())
-            cuts = np.flatnonzero(ids == self.mark)
-            data = ids.tobytes()
-            starts, ends = [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(data)]
-            self.words.update((word, data[a:b]) for word, a, b in zip(plain, starts, ends, strict=True))
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, text: bytes) -> bytes:
+        """Little-endian 32-bit ids of a text, followed by the end mark."""
+        words = text.split()
+        new = {word for word in words if word not in self.words}
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words, self.parts, new = {}, {}, set(words)
+        self.words.update((word, self._ids(word.decode())) for word in new)
+        ids = b"".join(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > SHORT_WORD:
+                del self.words[word]
+        return ids + END_BYTES
+
+    def _ids(self, word: str) -> bytes:
+        if len(word) > SHORT_WORD or not LATIN_WORD.fullmatch(word):
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        return b"".join([self.parts.get(part) or self._part_ids(part) for part in LATIN_PARTS.findall(word.lower())])
+
+    def _part_ids(self, part: str) -> bytes:
+        written = part.encode().decode("latin-1").translate(WRITTEN)
+        self.parts[part] = array("I", [token.id for token in self.merges.tokenize(written)]).tobytes()
+        return self.parts[part]
 
 
 class OpenSequences:
@@ -171,8 +171,8 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) ->
 
         found, size = [], 0
         for batch in batches:
-            texts = (text.as_py() or b"" for text in batch["text"])
-            for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                data = encoder.encode(text.as_py() or b"")
                 for piece, start in enumerate(range(0, len(data), 4 * capacity)):
                     found.append((doc_id, piece, start // 4, data[start:start + 4 * capacity]))
                 size += len(data)

@@ -60,7 +60,7 @@ def test_plan_is_that_of_best_fit_decreasing(seed):
 
 def test_words_are_encoded_as_in_whole_texts():
     encoder = packing.WordEncoder(PATH)
-    found = encoder.encode([(text or "").encode() for text in TEXTS * 2])
+    found = [encoder.encode((text or "").encode()) for text in TEXTS * 2]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(text) for text in TEXTS * 2]
 
 
