@@ -31,6 +31,8 @@ ROUNDS = 4
 SPLITS = 16
 #: Allowance for rounding when distances are compared with ranges, as a share of the distance.
 SLACK = 1e-9
+#: Rows that are searched for at once.
+BLOCK = 8192
 
 
 class Gnat:
@@ -52,7 +54,8 @@ class Gnat:
         self.owners = [i for i, group in enumerate(groups) if len(group)]
         self.groups = [Gnat(points[groups[i]], numbers[groups[i]], splits) for i in self.owners]
         ranges = [np.sqrt(far[np.ix_(chosen, groups[i])]) for i in self.owners]
-        self.low, self.high = [r.min(axis=1) for r in ranges], [r.max(axis=1) for r in ranges]
+        self.middles = [(r.min(axis=1) + r.max(axis=1)) / 2 for r in ranges]
+        self.halves = [(r.max(axis=1) - r.min(axis=1)) / 2 + SLACK * (r.max(axis=1) + 1) for r in ranges]
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the nearest point of each query and the squared distance; ties go to the lower number."""
@@ -69,19 +72,19 @@ class Gnat:
         distances = np.sqrt(squared)
         # The group of the nearest split point comes first, since it narrows the search in the others.
         for own in (True, False):
-            for owner, group, low, high in zip(self.owners, self.groups, self.low, self.high):
+            for owner, group, middle, half in zip(self.owners, self.groups, self.middles, self.halves):
                 turn = np.flatnonzero((first == owner) == own)
-                reach = np.sqrt(best[rows[turn]])[:, None] + SLACK * (distances[turn] + high + 1)
-                open_ = ((distances[turn] - reach <= high) & (distances[turn] + reach >= low)).all(axis=1)
-                if open_.any():
-                    group._search(queries, rows[turn[open_]], best, found)
+                beyond = np.abs(distances[turn] - middle) - half  # from each distance to the range, below 0 inside it
+                near = turn[beyond.max(axis=1) <= np.sqrt(best[rows[turn]]) * (1 + SLACK)]
+                if len(near):
+                    group._search(queries, rows[near], best, found)
 
 
 def _coded(batches, trees: list[Gnat], width: int):
     """Ids, parts, entry numbers and squared distances of blocks of rows, the last three by row and part."""
     for batch in batches:
-        for start in range(0, batch.num_rows, vectors.BLOCK):
-            block = batch.slice(start, vectors.BLOCK)
+        for start in range(0, batch.num_rows, BLOCK):
+            block = batch.slice(start, BLOCK)
             parts = vectors.matrix(block["vector"], len(trees) * width).reshape(-1, len(trees), width)
             found = [tree.nearest(parts[:, i]) for i, tree in enumerate(trees)]
             numbers, squared = (np.stack(columns, axis=1) for columns in zip(*found))
