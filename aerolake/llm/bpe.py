@@ -8,15 +8,17 @@ the merges and contracts each word's leftmost pair of minimum rank, until no
 pair of any word is in the merge table.  Decoding joins the ids of whole texts
 with the token table and puts the pieces together by an ordered aggregation.
 
-Words recur across batches, so each Python worker keeps a bounded memory of
-encoded words.  It saves work and never changes a result.
+Words recur across batches, so each task keeps a bounded memory of encoded
+stretches of text.  It saves work and never changes a result.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+import re
+from contextlib import closing
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -32,8 +34,13 @@ from aerolake.llm.tables import documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-REMEMBERED_WORDS = 400_000
-BATCH_BYTES = 4_000_000
+#: Stretches between blanks that a task remembers, and the most characters they and their ids may have together.
+REMEMBERED, REMEMBERED_SIZE = 400_000, 20_000_000
+#: Stretches that the split pattern leaves whole.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Bytes of words that one query contracts.
+GROUP_BYTES = 500_000
+BATCH_BYTES = 2_000_000
 #: Words have fewer than 1024 bytes here, so rank and position fit one number, whose minimum is the leftmost pair of least rank.
 #: Longer words (blobs, rulers of dashes) are cut where no token can span, and what stays long is contracted in bulk.
 LONG_WORD = 300
@@ -43,15 +50,14 @@ WITH RECURSIVE word(word_id, ids) AS (
     SELECT word_id, list(id ORDER BY position) FROM tokens GROUP BY word_id
     UNION ALL
     SELECT word_id, ids[:best % 1024 - 1] || [(best // 1024)::INTEGER] || ids[best % 1024 + 2:]
-    FROM (
-        SELECT word_id, any_value(ids) AS ids, min(merged * 1024 + position) AS best
+    FROM word JOIN (
+        SELECT word_id, min(merged * 1024 + position) AS best
         FROM (
-            SELECT word_id, ids, unnest(ids[:-2]) AS left_id, unnest(ids[2:]) AS right_id,
-                   unnest(range(1, len(ids))) AS position
+            SELECT word_id, unnest(ids[:-2]) AS left_id, unnest(ids[2:]) AS right_id, unnest(range(1, len(ids))) AS position
             FROM word
         ) JOIN merges USING (left_id, right_id)
         GROUP BY word_id
-    )
+    ) USING (word_id)
 )
 SELECT word_id, array_to_string(arg_min(ids, len(ids)), ' ') AS ids FROM word GROUP BY word_id ORDER BY word_id
 """
@@ -74,9 +80,10 @@ FROM (SELECT *, lag(contracted, 1, false) OVER (ORDER BY place) AS consumed FROM
 WHERE NOT consumed ORDER BY position
 """
 
+#: A query in one thread adds the pieces in the order in which they come.
 DECODE_TEXTS = """
-SELECT text_id, array_to_string(list(piece ORDER BY position), '') AS text
-FROM ids JOIN vocabulary USING (id) GROUP BY text_id ORDER BY text_id
+SELECT text_id, string_agg(piece, '') AS text
+FROM (SELECT text_id, piece FROM ids JOIN vocabulary USING (id) ORDER BY position) GROUP BY text_id ORDER BY text_id
 """
 
 
@@ -92,13 +99,14 @@ def joins_blank(stretch: str) -> bool:
 
 
 class Codec:
-    """DuckDB tables of one vocabulary, and the words encoded so far."""
+    """DuckDB tables of one vocabulary, and the stretches of text encoded so far."""
 
     def __init__(self, path: str, pattern: str = PATTERN):
         self.ranks = read_ranks(path)
+        self.names = {token: str(rank) for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
-        self.words: dict[str, str] = {}
-        self.stretches: dict[str, str | None] = {}
+        self.stretches: dict[str, str] = {}
+        self.size = 0
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.neighbours = np.zeros((256, 256), bool)
         for token in self.ranks:
@@ -125,6 +133,9 @@ class Codec:
         self.db.unregister(name)
         return found
 
+    def close(self) -> None:
+        self.db.close()
+
     def encode(self, texts: list[str]) -> list[str]:
         """Token ids of each text, in decimal and separated by single spaces.
 
@@ -132,42 +143,42 @@ class Codec:
         between such blanks are encoded alone, and once.
         """
         split = [text.split(" ") for text in texts]
-        new = {part for _, *rest in split for part in rest if part not in self.stretches}
-        if len(self.stretches) + len(new) > REMEMBERED_WORDS:
-            self.stretches, new = {}, {part for _, *rest in split for part in rest}
+        new = set(chain.from_iterable(split)).difference(self.stretches)
+        if len(self.stretches) + len(new) > REMEMBERED or self.size > REMEMBERED_SIZE:
+            self.stretches, self.size, new = {}, 0, set(chain.from_iterable(split))
+        joined = {part for part in new if joins_blank(part)}
+        self._learn(new - joined)
+        whole = [bool(joined) and not joined.isdisjoint(parts) for parts in split]
+        heads = self._spelled([text if all_ else parts[0] for text, parts, all_ in zip(texts, split, whole)])
+        return [head if all_ else " ".join([head, *map(self.stretches.__getitem__, parts[1:])])
+                for head, parts, all_ in zip(heads, split, whole)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of each stretch with a blank before it."""
         parts = list(new)
-        self.stretches.update((part, None if joins_blank(part) else ids)
-                              for part, ids in zip(parts, self._spelled([" " + part for part in parts])))
-        heads, tails = [], []
-        for text, (first, *rest) in zip(texts, split):
-            ids = list(map(self.stretches.__getitem__, rest))
-            whole = joins_blank(first) or None in ids
-            heads.append(text if whole else first)
-            tails.append([] if whole else ids)
-        return [" ".join([head, *tail] if head else tail) for head, tail in zip(self._spelled(heads), tails)]
+        found = self._spelled([" " + part for part in parts])
+        self.stretches.update(zip(parts, found))
+        self.size += sum(map(len, parts)) + sum(map(len, found))
 
     def _spelled(self, texts: list[str]) -> list[str]:
         """Token ids of each text, split into words as it stands."""
-        split = [self.pattern.findall(text) for text in texts]
-        new = {word for words in split for word in words if word not in self.words}
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, {word for words in split for word in words}
-        self._learn(sorted(new))
-        return [" ".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        raw = [word.encode() for word in words]
-        known = list(map(self.ranks.get, raw))
-        self.words.update((word, str(rank)) for word, rank in zip(words, known) if rank is not None)
-        rest = [i for i, rank in enumerate(known) if rank is None]
-        cut = [self._uncrossed(raw[i]) for i in rest]
-        ids = iter(self._contract([part for parts in cut for part in parts]))
-        self.words.update((words[i], " ".join(next(ids) for _ in parts)) for i, parts in zip(rest, cut))
+        split = [[text] if LETTERS.fullmatch(text, text[:1] == " ") else self.pattern.findall(text) for text in texts]
+        raw = {word: word.encode() for word in set(chain.from_iterable(split))}
+        names, stretches = self.names, self.stretches
+        ids = {word: names.get(token) or (stretches.get(word[1:]) if word[0] == " " else None) for word, token in raw.items()}
+        new = [word for word, known in ids.items() if known is None]
+        short = [word for word in new if len(raw[word]) <= LONG_WORD]
+        found = dict(zip(short, self._contract([raw[word] for word in short])))
+        stretches.update((word[1:], spelled) for word, spelled in found.items() if word[0] == " " and LETTERS.fullmatch(word, 1))
+        if len(short) < len(new):
+            cut = {word: self._uncrossed(raw[word]) for word in new if word not in found}
+            pieces = iter(self._contract(list(chain.from_iterable(cut.values()))))
+            found.update((word, " ".join([next(pieces) for _ in parts])) for word, parts in cut.items())
+        ids.update(found)
+        return [ids[parts[0]] if len(parts) == 1 else " ".join(map(ids.__getitem__, parts)) for parts in split]
 
     def _uncrossed(self, word: bytes) -> list[bytes]:
         """A long word cut between neighbouring bytes that stand together in no token."""
-        if len(word) <= LONG_WORD:
-            return [word]
         raw = np.frombuffer(word, np.uint8)
         cuts = [0, *(np.flatnonzero(~self.neighbours[raw[:-1], raw[1:]]) + 1).tolist(), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -178,7 +189,7 @@ class Codec:
         short = [i for i, word in enumerate(words) if len(word) <= LONG_WORD]
         sizes = np.array([len(words[i]) for i in short], np.int64)
         # Groups of bounded total length, whatever a single text holds.
-        for group in np.split(np.arange(len(short)), np.flatnonzero(np.diff(np.cumsum(sizes) // 1_000_000)) + 1):
+        for group in np.split(np.arange(len(short)), np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_BYTES)) + 1):
             if len(group):
                 some = [short[g] for g in group]
                 tokens = self.byte_ids[np.frombuffer(b"".join(words[i] for i in some), np.uint8)]
@@ -207,12 +218,6 @@ class Codec:
         return [texts.get(i, "").encode("latin-1") for i in range(len(ids))]
 
 
-@lru_cache(maxsize=1)
-def codec(path: str, pattern: str) -> Codec:
-    """One codec per Python worker."""
-    return Codec(path, pattern)
-
-
 def pieces_of(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES):
     """Cut a batch so that each part holds about ``most`` bytes of text, or a single row."""
     sizes = np.cumsum([len(v.as_buffer() or b"") if v.is_valid else 0 for v in batch[column]])
@@ -236,14 +241,14 @@ def encoded(docs: DataFrame, vocabulary: str, pattern: str = PATTERN) -> DataFra
     name = os.path.basename(vocabulary)
 
     def run(batches):
-        own = codec(SparkFiles.get(name), pattern)
-        for batch in batches:
-            for part in pieces_of(batch, "text"):
-                ids = own.encode([text or "" for text in part["text"].cast(pa.string()).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
-                     pa.array(ids, pa.string()), pa.array(own.decode(ids), pa.binary())],
-                    ["doc_id", "n_tokens", "ids", "decoded"])
+        with closing(Codec(SparkFiles.get(name), pattern)) as own:  # Python workers outlive their tasks
+            for batch in batches:
+                for part in pieces_of(batch, "text"):
+                    ids = own.encode([text or "" for text in part["text"].cast(pa.string()).to_pylist()])
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
+                         pa.array(ids, pa.string()), pa.array(own.decode(ids), pa.binary())],
+                        ["doc_id", "n_tokens", "ids", "decoded"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids string, decoded binary"))

@@ -46,7 +46,7 @@ def test_any_text(codec, library, texts):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch, library):
-    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
     codec = bpe.Codec(PATH)
     for text in ("alphabetical zebrafish", "one two three four five six", "alphabetical zebrafish again"):
         assert codec.encode([text]) == [" ".join(map(str, library.encode_ordinary(text)))]
