@@ -108,7 +108,7 @@ class Layers:
     # progress ----------------------------------------------------------------------------------------
     def applied(self) -> set[str] | None:
         """Load batches that every table reflects; None until a build has run to its end."""
-        if not self.wh.exists(f"{APPLIED_BATCHES}/_SUCCESS"):
+        if not self.wh.exists(APPLIED_BATCHES):
             return None
         batches = {row["batch"] for row in self.wh.read(APPLIED_BATCHES).collect()}
         return None if None in batches else batches - {""}

@@ -10,6 +10,10 @@ task nor leaves thousands of tiny files.  Rows whose tasks already hold few
 dates (exploded from one hour's documents, or read back from a dated table)
 are written as they are, saving that shuffle.
 
+Tables that are replaced whole get a new version folder each time, and readers take the newest
+complete one.  A DataFrame that was returned before stays readable after the same job has run again, and a write
+that stops midway changes nothing.  Older versions may be deleted once no reader needs them.
+
 The warehouse folder must be shared by every executor.  It is taken from the
 session: ``spark.aerolake.warehouse.dir`` if set, else ``spark.checkpoint.dir``.  A
 session on a single machine may leave both unset and gets a private folder.
@@ -20,6 +24,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,36 +68,43 @@ def dataset_token(source: str) -> str:
 
 
 class Warehouse:
-    """Tables of one job under ``root``: ``<root>/<table>``."""
+    """Tables of one job under ``root``: ``<root>/<table>/v<time>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def _complete(self, pattern: str) -> list[str]:
+        """Folders matching ``pattern`` whose write has ended, oldest first."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        """Folder of the table's newest version, or of the table itself if it has none."""
+        folder = os.path.join(self.root, table)
+        return (self._complete(os.path.join(folder, "v[0-9]*")) or [folder])[-1]
 
     def exists(self, table: str) -> bool:
-        path = self.path(table)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return bool(self._complete(self.path(table)))
+
+    def _new_version(self, table: str) -> str:
+        return os.path.join(self.root, table, f"v{time.time_ns():020d}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> str:
-        """Write an unpartitioned table (dimensions, reports)."""
-        df.write.mode(mode).parquet(self.path(table))
-        return self.path(table)
+    def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
+        """Replace a table that has no date partitions (dimensions, reports)."""
+        folder = self._new_version(table)
+        df.write.partitionBy(*partition_by).parquet(folder)
+        return folder
 
-    def write_dated(self, df: DataFrame, table: str, ts_column: str = "index_record_ts",
-                    mode: str = "overwrite", dynamic: bool = False, keep_ts: bool = True,
-                    rebalance: bool = True) -> str:
+    def write_dated(self, df: DataFrame, table: str, ts_column: str = "index_record_ts", dynamic: bool = False,
+                    keep_ts: bool = True, rebalance: bool = True) -> str:
         """Write a table partitioned by the date of ``ts_column``.
 
-        With ``dynamic=True`` only the dates present in ``df`` are replaced.
+        With ``dynamic=True`` only the dates present in ``df`` are replaced, within the newest version.
         ``keep_ts=False`` drops the timestamp after deriving the partition.
         ``rebalance=False`` skips the layout shuffle, for rows whose tasks
         already hold few dates (rows exploded from one hour's documents, or
@@ -103,9 +115,10 @@ class Warehouse:
             dated = dated.drop(ts_column)
         if rebalance:
             dated = dated.hint("rebalance", PARTITION_COLUMN)
-        writer = dated.write.mode(mode).partitionBy(PARTITION_COLUMN)
-        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(self.path(table))
-        return self.path(table)
+        folder = self.path(table) if dynamic and self.exists(table) else self._new_version(table)
+        writer = dated.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
+        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(folder)
+        return folder
 
     def read_dated(self, table: str, columns: list[str] | None = None, dates: list | None = None) -> DataFrame:
         """Read a dated table; with ``dates``, only those partitions are listed and scanned."""
