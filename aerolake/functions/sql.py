@@ -58,3 +58,23 @@ def register_scoring_functions(spark: SparkSession) -> list[str]:
     for ddl in SCORING_FUNCTION_DDL:
         spark.sql(ddl)
     return ["prominent_index", "three_sub_index_criteria", "air_quality_index", "get_int"]
+
+
+STATION_HISTORY_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION station_history(name STRING, from_time TIMESTAMP_NTZ, to_time TIMESTAMP_NTZ)
+RETURNS TABLE
+RETURN SELECT station, latitude, longitude, index_record_ts, country, state, city, pm10_avg, pm25_avg, so2_avg, no2_avg,
+              nh3_avg, co_avg, o3_avg, prominent_pollutant, aqi
+       FROM parquet.`{folder}`
+       WHERE station = name AND (from_time IS NULL OR index_record_ts >= from_time)
+         AND (to_time IS NULL OR index_record_ts < to_time)
+"""
+
+
+def register_station_history(spark: SparkSession, folder: str) -> None:
+    """Register ``station_history(name, from_time, to_time)``, which SQL queries use like a table.
+
+    It returns the station-hours in ``folder`` with exactly that station name, from ``from_time`` on and before
+    ``to_time``; a null time leaves its side open, a null name gives no rows.
+    """
+    spark.sql(STATION_HISTORY_SQL.format(folder=folder))

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.sql import register_scoring_functions
-from aerolake.operators import (audits, city, episodes, forecast, history, hours, pivot, readings, reports, snapshots,
-                                star, wide)
+from aerolake.functions.sql import register_scoring_functions, register_station_history
+from aerolake.operators import (audits, city, episodes, filling, forecast, history, hours, neighbours, periods, pivot,
+                                readings, reports, rollup, snapshots, star, wide)
 from aerolake.operators.joins import checked_small_side
 from aerolake.operators.quality import quality_report as _quality_report
 from aerolake.plans import rebuild
@@ -134,6 +134,30 @@ def station_hour_history(spark: SparkSession, root: str) -> DataFrame:
     return history.station_hour_history(_silver_long(spark, root))
 
 
+def fact_place_at_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row with the place name that was in use at its hour."""
+    pivoted = _stored_pivot(job_warehouse(spark, "fact_place_at_hour", root), _silver_pivoted(spark, root))
+    return history.fact_place_at_hour(star.air_quality_fact(pivoted), star.date_dim(pivoted, ordered=False),
+                                      history.location_history(pivoted))
+
+
+def sql_station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Registers ``station_history(name, from_time, to_time)`` in SQL and asks it for every known station.
+
+    The function reads a table of station-hours that this job writes, and stays registered for the session.
+    """
+    wh = job_warehouse(spark, "sql_station_history", root)
+    wh.write_dated(station_hour_history(spark, root), "station_hour_history")
+    register_station_history(spark, wh.path("station_hour_history"))
+    return spark.sql(EVERY_STATION_SQL.format(folder=wh.path("station_hour_history")))
+
+
+EVERY_STATION_SQL = """
+SELECT h.* FROM (SELECT DISTINCT station AS name FROM parquet.`{folder}`) stations,
+LATERAL station_history(stations.name, CAST(NULL AS TIMESTAMP_NTZ), CAST(NULL AS TIMESTAMP_NTZ)) h
+"""
+
+
 def _stored_pivot(wh: Warehouse, pivoted: DataFrame) -> DataFrame:
     """Pivoted rows written once, for the fact and both dimensions to read."""
     wh.write_dated(pivoted, SILVER_PIVOTED)
@@ -302,6 +326,37 @@ def state_day_station_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.state_day_station_count_approx(_lines(spark, root))
 
 
+def aqi_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Air quality of cities, states and countries by hour, day and month; writes the table by level."""
+    wh = job_warehouse(spark, "aqi_rollup", root)
+    wh.write(rollup.aqi_rollup(_readings_wide(spark, root)), "aqi_rollup", partition_by=("place_level", "time_level"))
+    return wh.read("aqi_rollup").select(*rollup.ROLLUP_COLUMNS)
+
+
+def filled_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hours with missing readings calculated from the nearest known ones; writes the table."""
+    wh = job_warehouse(spark, "filled_readings", root)
+    wh.write_dated(filling.filled_readings(readings.readings_latest_file(_lines(spark, root))), "filled_readings")
+    return wh.read_dated("filled_readings", list(filling.FILLED_COLUMNS))
+
+
+def neighbour_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that contradict those of the stations around them."""
+    return neighbours.neighbour_outliers(readings.readings_latest_file(_lines(spark, root)))
+
+
+def period_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """AQI percentiles and station counts per state and period; stores the daily summaries that answer them."""
+    wh = job_warehouse(spark, "period_statistics", root)
+    periods.store_summaries(_readings_wide(spark, root), wh)
+    return periods.period_statistics(wh)
+
+
+def city_aqi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change of each city's AQI with the seasons taken out."""
+    return reports.city_aqi_trend(_readings_city_hour(spark, root))
+
+
 def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings reported twice with different values in one file and hour."""
     return audits.conflicting_readings(_lines(spark, root))

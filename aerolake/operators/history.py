@@ -9,6 +9,7 @@ from aerolake.functions.keys import location_key
 from aerolake.functions.readings import reading_to_int
 from aerolake.functions.scoring import score_columns
 from aerolake.operators import sqltext as _S
+from aerolake.operators.joins import join_small
 from aerolake.operators.pivot import READING_COLUMNS, SILVER_PIVOTED_WITH, greatest_texts, normalize_state
 from aerolake.operators.snapshots import PLACE_COLUMNS, SILVER_LONG_CTE, WINNING_DOCUMENTS_CTE
 from aerolake.operators.wide import PUBLISHED_READINGS
@@ -37,6 +38,25 @@ def location_history(pivoted: DataFrame) -> DataFrame:
                           "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def fact_place_at_hour(fact: DataFrame, dates: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each fact row with its time and the place name in use then; neither drops nor repeats facts.
+
+    ``periods`` is the location history.  The periods of a coordinate and the hours of its facts stand in one time
+    line, along which each hour takes the last period that began.  A time line holds no more than the hours of
+    the calendar, however many stations share a coordinate, and facts meet their hour by equal keys.
+    """
+    facts = join_small(fact, dates.select("date_id", "measurement_time"), "date_id")
+    hours = facts.select("location_id", "measurement_time").distinct()
+    period = F.struct(*COORDINATE, *PLACE_COLUMNS, "valid_from")
+    begins = periods.select("location_id", F.col("valid_from").alias("measurement_time"), period.alias("period"))
+    marks = begins.unionByName(hours, allowMissingColumns=True)
+    line = Window.partitionBy("location_id").orderBy("measurement_time", F.col("period").isNull())
+    carried = (marks.withColumn("in_use", F.last("period", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0)))
+               .where("period IS NULL").select("location_id", "measurement_time", "in_use.*"))
+    return facts.join(carried, ["location_id", "measurement_time"]).select(
+        "measurement_time", *COORDINATE, *PLACE_COLUMNS, "valid_from", *PUBLISHED_READINGS, "prominent_pollutant", "aqi")
+
+
 def station_hour_history(long_rows: DataFrame) -> DataFrame:
     """One scored row per station, coordinate and hour, however its records spell the place.
 
@@ -53,7 +73,7 @@ def station_hour_history(long_rows: DataFrame) -> DataFrame:
 
 # --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
-LOCATION_HISTORY_SQL = SILVER_PIVOTED_WITH.rstrip() + f""",
+_PERIODS_WITH = SILVER_PIVOTED_WITH.rstrip() + """,
 places AS (
   SELECT * FROM silver_pivoted
   QUALIFY row_number() OVER (PARTITION BY latitude, longitude, index_record_ts
@@ -65,11 +85,23 @@ starts AS (
           (lag(country) OVER hours, lag(state) OVER hours, lag(city) OVER hours, lag(station) OVER hours)),
 periods AS (
   SELECT *, lead(index_record_ts) OVER (PARTITION BY latitude, longitude ORDER BY index_record_ts) AS valid_to FROM starts)
+"""
+
+LOCATION_HISTORY_SQL = _PERIODS_WITH + f"""
 SELECT {_S.location_key('latitude', 'longitude')} AS location_id, latitude, longitude, country, state, city, station,
        index_record_ts AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM periods
 """
 
+FACT_PLACE_AT_HOUR_SQL = _PERIODS_WITH + f"""
+SELECT f.index_record_ts AS measurement_time, p.latitude, p.longitude, p.country, p.state, p.city, p.station,
+       p.index_record_ts AS valid_from, {", ".join(f"f.{c}" for c in PUBLISHED_READINGS)},
+       {_S.prominent("f.")} AS prominent_pollutant, {_S.aqi("f.")} AS aqi
+FROM silver_pivoted f JOIN periods p
+  ON f.latitude IS NOT DISTINCT FROM p.latitude AND f.longitude IS NOT DISTINCT FROM p.longitude
+ AND f.index_record_ts >= p.index_record_ts AND (p.valid_to IS NULL OR f.index_record_ts < p.valid_to)
+"""
+
 STATION_HOUR_HISTORY_SQL = f"""WITH {WINNING_DOCUMENTS_CTE},
 {SILVER_LONG_CTE},
 stations AS (
@@ -84,3 +116,5 @@ SELECT station, latitude, longitude, index_record_ts, country, state, city, {_S.
        {_S.prominent()} AS prominent_pollutant, {_S.aqi()} AS aqi
 FROM cleaned
 """
+
+NAMED_STATION_HOURS_SQL = f"SELECT * FROM ({STATION_HOUR_HISTORY_SQL}) WHERE station IS NOT NULL"

@@ -173,6 +173,28 @@ def state_day_station_count_approx(lines: DataFrame) -> DataFrame:
     )
 
 
+def city_aqi_trend(city_hours: DataFrame) -> DataFrame:
+    """Yearly change of each city's AQI, from equal calendar months of different years only.
+
+    The change is the median of the slopes of all such pairs of months, which neither seasons nor a few odd months move.
+    """
+    city = ["country", "state", "city"]
+    month = F.trunc(F.to_date("index_record_ts"), "month").alias("month")
+    values = city_hours.where(_scored()).groupBy(*city, month).agg(F.avg("aqi").alias("value"))
+    by_month = values.groupBy(*city, F.month("month").alias("calendar_month")).agg(
+        F.sort_array(F.collect_list(F.struct(F.year("month").alias("year"), "value"))).alias("years"),
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    slopes = F.flatten(F.transform("years", lambda a: F.transform(
+        F.filter("years", lambda b: b["year"] > a["year"]), lambda b: (b["value"] - a["value"]) / (b["year"] - a["year"]))))
+    totals = by_month.withColumn("slopes", slopes).groupBy(*city).agg(
+        F.sum(F.size("years")).alias("months"), F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month"),
+        F.sort_array(F.flatten(F.collect_list("slopes"))).alias("slopes"))
+    pairs = F.size("slopes")
+    middle = (F.get("slopes", F.floor((pairs - 1) / 2).cast("int")) + F.get("slopes", F.floor(pairs / 2).cast("int"))) / 2
+    return totals.where(pairs > 0).select(*city, "months", "first_month", "last_month", pairs.cast("bigint").alias("pairs"),
+                                          middle.alias("change_per_year"))
+
+
 # --- the same rows as SQL (embedded engine, DuckDB dialect) ------------------------------------
 
 _SCORED_STATS_SQL = (
@@ -254,3 +276,21 @@ SELECT country, state, city, CAST(hour(index_record_ts) AS BIGINT) AS hour, CAST
        avg(o3_avg)::DOUBLE AS mean_o3_avg, avg(aqi)::DOUBLE AS mean_aqi
 FROM readings_wide GROUP BY 1, 2, 3, 4
 """
+
+CITY_AQI_TREND_SQL = READINGS_CITY_WITH.rstrip() + """,
+months AS (
+  SELECT country, state, city, CAST(date_trunc('month', index_record_ts) AS DATE) AS month, avg(aqi) AS value
+  FROM readings_city_hour WHERE aqi > 0 GROUP BY ALL),
+cities AS (
+  SELECT country, state, city, CAST(count(*) AS BIGINT) AS months, min(month) AS first_month, max(month) AS last_month
+  FROM months GROUP BY ALL),
+slopes AS (
+  SELECT a.country, a.state, a.city, CAST(count(*) AS BIGINT) AS pairs,
+         median((b.value - a.value) / (year(b.month) - year(a.month))) AS change_per_year
+  FROM months a JOIN months b
+    ON (a.country, a.state, a.city) IS NOT DISTINCT FROM (b.country, b.state, b.city)
+   AND month(a.month) = month(b.month) AND a.month < b.month
+  GROUP BY ALL)
+SELECT c.*, s.pairs, s.change_per_year FROM cities c JOIN slopes s
+  ON (c.country, c.state, c.city) IS NOT DISTINCT FROM (s.country, s.state, s.city)
+"""
