@@ -29,8 +29,9 @@ POLLUTANT_COLUMNS = (
 
 KNOWN_POLLUTANT_IDS = tuple(pid for pid, _ in POLLUTANT_COLUMNS)
 
-# Wide precision so that text is never rounded twice (once by the cast, once by round).
 _READING_DECIMAL = "decimal(38,10)"
+#: Digits that the decimal type has no room for.  They are cut off, since the cast would round and then round again.
+EXCESS_DIGITS = r"^([^.]*[.]\d{10})\d+$"
 
 
 def is_missing(text: Column) -> Column:
@@ -40,7 +41,8 @@ def is_missing(text: Column) -> Column:
 
 def reading_to_int(text: Column) -> Column:
     """Text reading to bigint: NULL or ``NA`` gives 0, else round half away from zero."""
-    number = F.coalesce(F.round(text.try_cast(_READING_DECIMAL), 0).cast("bigint"),
+    short = F.when(F.length(text) > 11, F.regexp_replace(text, EXCESS_DIGITS, "$1")).otherwise(text)
+    number = F.coalesce(F.round(short.try_cast(_READING_DECIMAL), 0).cast("bigint"),
                         F.raise_error(F.concat(F.lit("not a reading: "), text)).cast("bigint"))
     return F.when(is_missing(text), F.lit(0).cast("bigint")).otherwise(number)
 

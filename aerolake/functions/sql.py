@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from aerolake.functions.readings import MISSING_MARKER
+from aerolake.functions.readings import EXCESS_DIGITS, MISSING_MARKER
 from aerolake.functions.scoring import PROMINENT_LABELS, REQUIRED_CRITERIA
 
 _ARGS = ("pm25", "pm10", "so2", "no2", "nh3", "co", "o3")
@@ -41,7 +41,7 @@ def _aqi_sql() -> str:
 def _get_int_sql() -> str:
     return (
         f"CASE WHEN input_value IS NULL OR input_value = '{MISSING_MARKER}' THEN CAST(0 AS BIGINT) "
-        "ELSE CAST(round(CAST(input_value AS DECIMAL(38,10)), 0) AS BIGINT) END"
+        f"ELSE CAST(round(CAST(regexp_replace(input_value, r'{EXCESS_DIGITS}', '$1') AS DECIMAL(38,10)), 0) AS BIGINT) END"
     )
 
 

@@ -536,7 +536,9 @@ def fact_merge(spark: SparkSession, root: str) -> DataFrame:
 def late_redelivery(spark: SparkSession, root: str) -> DataFrame:
     """Station-hours that late corrections in the landed files change, and how."""
     raw = tables.raw_snapshots(spark, root).select(*BRONZE_COLUMNS)
-    after = raw.unionByName(new_accepted_rows(_listing(spark, root), raw))
+    wh = job_warehouse(spark, "late_redelivery", root)
+    wh.write(new_accepted_rows(_listing(spark, root), raw), "landed_documents")  # parsed once, read several times
+    after = raw.unionByName(wh.read("landed_documents"))
     return rebuild.late_redelivery(raw, after)
 
 

@@ -74,9 +74,17 @@ def winning_documents(raw: DataFrame) -> DataFrame:
     return join_small(raw, winners, ["id", "index_record_ts"], "left_semi")
 
 
+#: An unquoted number after a reading's key.
+UNQUOTED_READING = r'("pollutant_(?:min|max|avg)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def explode_records(docs: DataFrame, keep: list[str], with_position: bool = False) -> DataFrame:
-    """One row per element of ``json_data.records``; an empty or missing array gives none."""
-    records = F.from_json(F.col("json_data"), DOCUMENT_RECORDS_SCHEMA).getField("records")
+    """One row per element of ``json_data.records``; an empty or missing array gives none.
+
+    Readings given as numbers keep the text they have in the document, such as ``12.50``.
+    """
+    quoted = F.regexp_replace("json_data", UNQUOTED_READING, '$1"$2"')
+    records = F.from_json(quoted, DOCUMENT_RECORDS_SCHEMA).getField("records")
     if with_position:
         exploded = docs.select(*keep, F.posexplode(records).alias("pos", "rec"))
     else:

@@ -10,7 +10,7 @@ the Spark code uses, so the two cannot drift apart.
 from __future__ import annotations
 
 from aerolake.functions.keys import KEY_HEX_DIGITS, NULL_TOKEN, SEPARATOR
-from aerolake.functions.readings import MISSING_MARKER, POLLUTANT_COLUMNS
+from aerolake.functions.readings import EXCESS_DIGITS, MISSING_MARKER, POLLUTANT_COLUMNS
 from aerolake.functions.scoring import PROMINENT_LABELS, REQUIRED_CRITERIA, SCORING_ORDER
 
 PUBLISHED_READINGS_TEXT = "pm10_avg, pm25_avg, so2_avg, no2_avg, nh3_avg, co_avg, o3_avg"
@@ -18,7 +18,7 @@ PUBLISHED_READINGS_TEXT = "pm10_avg, pm25_avg, so2_avg, no2_avg, nh3_avg, co_avg
 
 def reading_int(col: str) -> str:
     return (f"CASE WHEN {col} IS NULL OR {col} = '{MISSING_MARKER}' THEN CAST(0 AS BIGINT) "
-            f"ELSE CAST(round(CAST({col} AS DECIMAL(38,10)), 0) AS BIGINT) END")
+            f"ELSE CAST(round(CAST(regexp_replace({col}, '{EXCESS_DIGITS}', '\\1') AS DECIMAL(38,10)), 0) AS BIGINT) END")
 
 
 def key(*parts: tuple[str, str]) -> str:

@@ -135,3 +135,11 @@ def test_flatten_keeps_every_document_and_position(spark):
                               (3, empty, "f3.json", _at(50))])
     got = sorted((r.id, r.pos, r.station) for r in snapshots.flatten_records(raw).collect())
     assert got == [(1, 0, "A"), (1, 1, "B"), (2, 0, "C")]
+
+
+def test_unquoted_readings_keep_their_text(spark):
+    text = ('{"version": "1.0", "total": 1, "records": [{"last_update": "01-03-2024 13:00:00", "station": "\\"pollutant_avg\\": 1.50",'
+            ' "pollutant_id": "CO", "pollutant_min" : 12.50, "pollutant_max":1E2, "pollutant_avg": -0.10}]}')
+    row, = snapshots.flatten_records(bronze_rows(spark, [(1, text, "f1.json", _at(10))])).collect()
+    assert (row.pollutant_min, row.pollutant_max, row.pollutant_avg) == ("12.50", "1E2", "-0.10")
+    assert row.station == '"pollutant_avg": 1.50'

@@ -73,3 +73,11 @@ def test_lowercase_marker_is_not_missing(spark):
     df = spark.createDataFrame([("na",)], "x string")
     with pytest.raises(Exception):
         df.select(reading_to_int(F.col("x"))).collect()
+
+
+def test_readings_round_once(spark):
+    texts = ["0.49999999999", "-0.49999999999", "0.50000000001", "12.500000000000", "7"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    register_scoring_functions(spark)
+    for column in (reading_to_int(F.col("t")), F.expr("get_int(t)")):
+        assert [r[0] for r in df.select(column).collect()] == [0, 0, 1, 13, 7]
