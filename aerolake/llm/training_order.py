@@ -10,24 +10,25 @@ start to end, and resumes from the last slot it has seen.
 from __future__ import annotations
 
 import os
-from array import array
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs
 import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.bpe import PATTERN, VOCABULARY, joins_blank, read_ranks
+from aerolake.llm.bpe import PATTERN, VOCABULARY, read_ranks
 from aerolake.llm.permutation import permuted
 from aerolake.llm.tables import documents, new_folder, stored
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 32_768
 KEY = 7_919
-REMEMBERED_WORDS = 500_000
+#: Records that are read from a shard at once.
+READ_RECORDS = 1024
 
 
 def id_type(ranks: dict) -> np.dtype:
@@ -36,35 +37,17 @@ def id_type(ranks: dict) -> np.dtype:
 
 
 class Encoder:
-    """Token ids as bytes, with a bounded memory of the stretches between blanks."""
+    """Token ids of texts as bytes."""
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self.library = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.kind = id_type(ranks)
-        self.code = "H" if self.kind.itemsize == 2 else "I"
         self.end = np.array([len(ranks)], self.kind).tobytes()
-        self.words: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return array(self.code, self.library.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text, then the end mark.
-
-        A single blank between two other characters always starts a token, so what lies
-        between such blanks is encoded alone, and once.
-        """
-        first, *rest = text.split(" ")
-        new = {word for word in rest if word not in self.words}
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, set(rest)
-        for word in new:
-            self.words[word] = None if joins_blank(word) else self._ids(" " + word)
-        ids = list(map(self.words.__getitem__, rest))
-        if joins_blank(first) or None in ids:
-            return self._ids(text) + self.end
-        return b"".join((self._ids(first), *ids, self.end))
+        """Ids of a text, then the end mark."""
+        return self.library.encode_to_numpy(text, disallowed_special=()).astype(self.kind).tobytes() + self.end
 
 
 def packed(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -114,7 +97,7 @@ def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKE
     Written by any file format, each partition becomes one shard of equal records; ``write_shards``
     writes them as plain bytes.  No documents give no sequences.
     """
-    sequences = stored(packed(docs, vocabulary, length), "sequences")
+    sequences = stored(packed(docs, vocabulary, length), "sequences", compression="zstd")
     parts = sequences.groupBy("part").count().toPandas().sort_values("part")  # one row per task that packed
     starts = np.zeros(int(parts["part"].max()) + 1 if len(parts) else 1, np.int64)
     starts[parts["part"]] = parts["count"].cumsum() - parts["count"]
@@ -138,27 +121,33 @@ def write_shards(ordered: DataFrame, folder: str) -> None:
     ordered.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").text(folder)
 
 
-def read_shards(spark, folder: str, record_bytes: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+def read_shards(spark, folder: str, record_bytes: int, shard_sequences: int = SHARD_SEQUENCES, first_slot: int = 0) -> DataFrame:
     """``(shard, slot, ids)`` of the records of ``record_bytes`` bytes in the shards that ``write_shards`` wrote.
 
-    The records of a shard come in slot order.
+    The records of a shard come in slot order.  A reader that has seen all slots before ``first_slot`` goes on from there: the
+    bytes before it are skipped, not read.  A task holds ``READ_RECORDS`` records at a time, however large the shards are.
     """
+    stride = record_bytes + 1
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.regexp_replace("path", "^file:/+", "file:///").alias("path"), (F.col("length") / stride).cast("long").alias("records"),
+        F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"))
+    files = files.withColumn("skipped", F.greatest(F.lit(0).cast("long"), F.lit(first_slot) - F.col("shard").cast("long") * shard_sequences))
 
     def run(batches):
         for batch in batches:
-            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                records = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, record_bytes + 1)
-                for start in range(0, len(records), 1024):
-                    ids = records[start:start + 1024, :-1]
-                    n, slot = len(ids), shard * shard_sequences + start
-                    ends = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * record_bytes)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, shard, np.int32)), pa.array(np.arange(slot, slot + n)),
-                         pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(ids.tobytes())])], ["shard", "slot", "ids"])
-
-    files = spark.read.format("binaryFile").load(folder)
-    return (files.select(F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"), "content")
-            .mapInArrow(run, "shard int, slot long, ids binary"))
+            for file in batch.to_pylist():
+                system, path = pyarrow.fs.FileSystem.from_uri(file["path"])
+                with system.open_input_file(path) as records:
+                    for start in range(file["skipped"], file["records"], READ_RECORDS):
+                        n, slot = min(READ_RECORDS, file["records"] - start), file["shard"] * shard_sequences + start
+                        ids = np.frombuffer(records.read_at(n * stride, start * stride), np.uint8).reshape(n, stride)[:, :-1]
+                        ends = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * record_bytes)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(n, file["shard"], np.int32)), pa.array(np.arange(slot, slot + n)),
+                             pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(ids.tobytes())])],
+                            ["shard", "slot", "ids"])
+
+    return files.where("skipped < records").mapInArrow(run, "shard int, slot long, ids binary")
 
 
 def document_order(spark, root: str, folder: str | None = None) -> DataFrame:

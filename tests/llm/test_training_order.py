@@ -33,6 +33,9 @@ def test_shards_hold_every_sequence_once(spark, tmp_path):
     plain = np.frombuffer(b"".join(encoder.encode(t or "") for t in TEXTS), "<u2")
     counts = [np.bincount(found, minlength=50257)[:50256].tolist() for found in (ids, plain)]
     assert counts[0] == counts[1]
+    one_task = spark.createDataFrame([(t,) for t in TEXTS], "text string").coalesce(1)
+    packed = order.packed(one_task, PATH, length=16).orderBy("number").collect()
+    assert b"".join(bytes(r.ids) for r in packed).startswith(b"".join(encoder.encode(t or "") for t in TEXTS))
     folder = str(tmp_path / "shards")
     order.write_shards(ordered, folder)
     for row in rows[::37]:
@@ -41,6 +44,8 @@ def test_shards_hold_every_sequence_once(spark, tmp_path):
             shard.seek(row.slot % 100 * 33)
             assert shard.read(33) == bytes(row.ids) + b"\n"
     assert sorted(order.read_shards(spark, folder, 32, 100).collect()) == sorted(rows)
+    rest = order.read_shards(spark, folder, 32, 100, first_slot=137)
+    assert sorted(rest.collect()) == sorted(r for r in rows if r.slot >= 137)
 
 
 def test_documents_are_read_from_their_shards(spark, data_dir):
