@@ -226,11 +226,14 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX
     bits apart, the document itself included.  Texts without a word (null, empty or
     blank) have fingerprint zero and are linked like any other.  Other columns
     of ``docs`` play no part; repeated rows are returned as often as they occur.
+    A row without a ``doc_id`` is grouped like any other, but doesn't give its group an id.
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
-    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    merged = connected_components(fingerprint_links(nodes, most))
-    components = nodes.join(merged, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    merged = connected_components(fingerprint_links(nodes.select(F.col("bits").alias("node"), "bits"), most))
+    rooted = nodes.join(merged.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("component", "bits"))
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    components = rooted.select("bits", "root").join(least, "root").select("bits", "component_id")
     return (prints.join(components, "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 

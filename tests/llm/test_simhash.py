@@ -102,3 +102,10 @@ def test_components_of_a_long_path(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_rows_without_an_id(spark):
+    rows = [(None, "one two three four"), (7, "one two three four"), (5, "one two three four"), (None, "quite another text here")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (7, 5)]
+    assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
