@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.tables import documents, stored
 
 MIN_WORDS = 50
+WORD = r"[^\x20\t-\r]+"
 ID = ["doc_id", "text_key"]
 
 
@@ -46,7 +47,7 @@ def line_sequence(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     narrow = stored(lines.select(
         *ID, "line", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("hash"),
         F.when(F.col("text").isNotNull(), F.xxhash64(F.lit(1), "text")).alias("check"),
-        (F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1).alias("words")), "lines")
+        F.regexp_count("text", F.lit(WORD)).alias("words")), "lines")
     document = Window.partitionBy(*ID)
     before = F.coalesce(F.sum("words").over(document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = (narrow.repartitionByRange("doc_id").dropDuplicates([*ID, "line"])
@@ -116,8 +117,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Documents are ordered by ``doc_id``; within a document, repeats after the first go too.  Every row
     stays, with an empty text if all its lines were copies.  Null and empty texts are left as they are,
-    and so are rows without an id.  Rows equal in id and text count as one document and are treated alike.  Words are
-    counted by the blanks between them.  Other columns are kept; a column ``deleted_lines`` is replaced.
+    and so are rows without an id.  Rows equal in id and text count as one document and are treated alike.  Blank
+    lines hold no words.  Other columns are kept; a column ``deleted_lines`` is replaced.
     """
     cuts = deleted_lines(line_sequence(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), min_words))
     cuts = cuts.select(F.struct(*ID).alias("__document"), F.col("cuts").alias("__cuts"))

@@ -20,7 +20,7 @@ def plain(rows, min_words):
             while (b + size < len(lines) and lines[a + size][2] == lines[b + size][2]
                    and lines[a + size][0] == lines[a][0] and lines[b + size][0] == lines[b][0]):
                 size += 1
-            if sum(line.count(" ") + 1 for *_, line in lines[b:b + size]) >= min_words:
+            if sum(len(line.split()) for *_, line in lines[b:b + size]) >= min_words:
                 gone |= set(range(b, b + size))
     left = {(i, None): (None, 0) for i, text, *_ in rows if text is None}
     left |= {(i, text): (text, 0) for i, text, *_ in rows if i is None}
@@ -58,3 +58,9 @@ def test_no_python_runs_on_executors(spark):
     plan = line_dedup.without_repeated_lines(docs, 1)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert line_dedup.without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_blank_lines_are_no_passage(spark):
+    rows = [(1, "a" + "\n" * 60 + "b"), (2, "c" + "\n" * 60 + "d")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.deleted_lines) for r in found) == [(*row, 0) for row in rows]
