@@ -30,6 +30,8 @@ WINDOW = 5
 SIMILARITY = 0.8
 #: A window needs this many literal words, since placeholders alone match anything.
 LITERAL_WORDS = 2
+#: Shorter items are common phrases, which say nothing about where a document comes from.
+SHORTEST_ITEM = 10
 #: Distinct benchmark windows that one pass over the documents looks for (8 bytes each).
 BLOCK_WINDOWS = 4_000_000
 
@@ -176,9 +178,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     ``similarity`` is the share of the item's windows found in consistent runs: of all, or of those with enough
     literal words beside their names if that share is larger.  ``exact`` tells whether all words found are the
     item's own, apart from case.  Null and empty texts contain nothing and
-    are found nowhere, nor are items with fewer than five words.  Repeated items are reported under each id, repeated
+    are found nowhere, nor are items with fewer than ``SHORTEST_ITEM`` words.  Repeated items are reported under each id, repeated
     documents once.  Benchmarks of any size are searched, in passes of ``BLOCK_WINDOWS`` windows.
     """
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(r"\S+")) >= SHORTEST_ITEM)
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
     templates_ = items.select("template").distinct()
     blocks = max(1, -(-templates_.count() // BLOCK_WINDOWS))

@@ -64,3 +64,9 @@ def test_planted_passages_match_a_plain_search(spark, data_dir):
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
     plain = {(d.doc_id, b.item_id) for d in docs for b in items if b.text.lower() in d.text.lower()}
     assert plain == {(r.doc_id, r.item_id) for r in decontamination.document_leaks(spark, root).collect()}
+
+
+def test_common_phrases_are_no_leak(spark):
+    items = spark.createDataFrame([(1, "At the end of the day")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "They met at the end of the day and went home again.")], "doc_id long, text string")
+    assert decontamination.contaminated(docs, items).collect() == []
