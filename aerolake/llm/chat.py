@@ -13,9 +13,11 @@ contents are scattered into one preallocated buffer, which becomes the Arrow col
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ ESCAPE = ord("\\")
 CODES = {ord("\\"): ord("s"), ord("<"): ord("l")}
 ROLE_CODES = CODES | {ord("\n"): ord("n")}
 LEARNT_ROLE = "assistant"
+#: Text that is formatted at once; a longer conversation is formatted alone.
+PART_BYTES = 2_000_000
 
 
 def _escapes(codes: dict[int, int]) -> np.ndarray:
@@ -89,6 +93,20 @@ def _changes(ids: pa.Array) -> np.ndarray:
     return (values[1:] != values[:-1]) | (known[1:] != known[:-1])
 
 
+def _parts(batches: list[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut whole conversations into parts of about ``PART_BYTES`` of text, or a single one."""
+    turns = pa.Table.from_batches(batches).combine_chunks()
+    if not turns.num_rows:
+        return
+    ends = [*(np.flatnonzero(_changes(turns["conv_id"].chunk(0))) + 1).tolist(), turns.num_rows]
+    sizes = np.cumsum(pc.binary_length(turns["text"]).to_numpy())
+    start = 0
+    for end, following in zip(ends, [*ends[1:], None]):
+        if following is None or sizes[following - 1] - (sizes[start - 1] if start else 0) > PART_BYTES:
+            yield turns.slice(start, end - start)
+            start = end
+
+
 def formatted(conversations: DataFrame) -> DataFrame:
     """``(conv_id, formatted, loss_starts, loss_ends)``, one row per conversation.
 
@@ -109,10 +127,10 @@ def formatted(conversations: DataFrame) -> DataFrame:
                 held.append(batch)  # the conversation goes on
                 continue
             whole = [*held, *([batch.slice(0, last)] if last else [])]
-            yield _conversations(pa.Table.from_batches(whole))
+            yield from map(_conversations, _parts(whole))
             held = [batch.slice(last)]
         if held:
-            yield _conversations(pa.Table.from_batches(held))
+            yield from map(_conversations, _parts(held))
 
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn"),
                                  *(F.coalesce(c, F.lit("")).cast("binary").alias(c) for c in ("role", "text")))
