@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,16 +66,20 @@ def communication_matrix(groups: list[int], shards: int, seed: int) -> np.ndarra
 def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, exchanged so that a shard's rows lie in slot order.
 
-    Slots count from 0 without gaps.  Equal and repeated rows are placed separately, and nulls don't matter.  The
-    result depends on the files, their rows and the seed.  A table that was not just read from files is
-    written first.  Columns ``shard`` and ``slot`` of the input are replaced.
+    Slots count from 0 without gaps.  Equal and repeated rows are placed separately, nulls don't matter, and an empty
+    table gives no rows.  The rows are written first, since their places come from where they lie in files;
+    ``sharded_table`` saves that for a table as it lies.  Columns ``shard`` and ``slot`` of the input are replaced.
+    """
+    return sharded_table(stored(docs, "rows-to-shard"), shards, seed)
+
+
+def sharded_table(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+    """Like ``sharded``, for a table just read from files, with every row of them.
+
+    The result depends on the files, their rows and the seed.
     """
     docs = docs.drop("shard", "slot")
-    try:
-        placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    except AnalysisException:
-        docs = stored(docs, "rows-to-shard")
-        placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
     files = placed.groupBy("__file").count().withColumn("__group", F.pmod(F.xxhash64("__file"), F.lit(GROUPS)).cast("int"))
     files = checked_small_side(files)  # as many rows as the scan lists files
     sizes = files.groupBy("__group").agg(F.sum("count").alias("rows")).toPandas().set_index("__group")["rows"]
@@ -104,6 +107,6 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
 def document_shards(spark, root: str) -> DataFrame:
     """Shard and slot of every document under ``root``, with the size and checksum of the text that moved."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return sharded(documents(spark, root)).select(
+    return sharded_table(documents(spark, root)).select(
         "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -41,3 +41,18 @@ def test_one_is_left_of_each_group_with_repeated_or_null_ids(spark):
 def test_small_catalog(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
     assert 500 < found.count() < 1000
+
+
+def test_rows_are_judged_one_by_one_with_repeated_or_null_ids(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    clean, leaking = text(0), f"{text(5000)} {ITEM}"
+    rows = [(1, clean), (1, leaking), (None, leaking), (None, clean), (2, "12 34 --")]
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.without_benchmarks(spark, docs, root).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(1, clean), (0, clean), (2, "12 34 --")])
+    left = corpus_pipeline.known_language(spark, docs, root).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 1]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), root).collect() == []

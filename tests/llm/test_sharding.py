@@ -51,3 +51,11 @@ def test_same_rows_are_placed_alike(spark, small_root):
     first, second = (sharding.document_shards(spark, small_root).collect() for _ in range(2))
     assert sorted(first) == sorted(second) and len(first) == 200
     assert {r.law for r in first} == {"rows"}
+
+
+def test_filtered_tables_fill_their_shards(spark, small_root):
+    some = spark.read.parquet(f"{small_root}/documents.parquet").where("doc_id % 3 = 0")
+    found = sharding.sharded(some, shards=4).collect()
+    slots = [sorted(r.slot for r in found if r.shard == k) for k in range(4)]
+    assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
+    assert len(found) == some.count()
