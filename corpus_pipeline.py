@@ -17,15 +17,25 @@ from aerolake.llm.tables import documents, stored
 from aerolake.operators.joins import checked_small_side
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; few ids are sent to the documents instead of the reverse."""
-    return docs.join(checked_small_side(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number per ``row``, and the same rows with that number as their id.
+
+    Stages judge rows by this number, since ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), name)
+    return rows, rows.drop("doc_id").withColumnRenamed("row", "doc_id")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without the numbers in ``dropped``; few numbers are sent to the documents instead of the reverse."""
+    return rows.join(checked_small_side(dropped), "row", "left_anti").drop("row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = language_id.identified(language_id.of_documents(docs), language_id.learnt(docs))
-    return _without(docs, found.where("NOT kept").select("id.doc_id"))
+    rows, named = _numbered(docs, "documents-to-identify")
+    found = language_id.identified(language_id.of_documents(named), language_id.learnt(named))
+    return _without(rows, found.where("NOT kept").select(F.col("id.doc_id").alias("row"))).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,24 +45,23 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the least id, or any if no id is known.
-
-    Rows are told apart by a number of their own, since ids may repeat or be null.
-    """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    """Keep one document of each group of near-duplicates: the one with the least id, or any if no id is known."""
+    rows, named = _numbered(docs, "documents-to-group")
+    found = simhash.near_duplicates(named.select("doc_id", "text"))
     groups = stored(found.select(F.col("doc_id").alias("row"), "component_id"), "document-groups")
     rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("hash"), "row")
     first = (groups.join(rows.select("row", rank.alias("rank")), "row")
              .groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("component_id", F.col("first.row").alias("first")))
     dropped = groups.join(checked_small_side(first), "component_id").where("row <> first").select("row")
-    return rows.join(checked_small_side(dropped), "row", "left_anti").select(docs.columns)
+    return _without(rows, dropped).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    rows, named = _numbered(docs, "documents-to-search")
+    found = decontamination.contaminated(named, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _without(rows, found.select(F.col("doc_id").alias("row")).distinct()).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
