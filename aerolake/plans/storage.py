@@ -115,7 +115,8 @@ class Warehouse:
             dated = dated.drop(ts_column)
         if rebalance:
             dated = dated.hint("rebalance", PARTITION_COLUMN)
-        folder = self.path(table) if dynamic and self.exists(table) else self._new_version(table)
+        dynamic = dynamic and self.exists(table)  # a first write starts a version, whatever dates it holds
+        folder = self.path(table) if dynamic else self._new_version(table)
         writer = dated.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
         writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(folder)
         return folder
