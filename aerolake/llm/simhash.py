@@ -14,9 +14,11 @@ exactly.  One key per pair of codewords and one per pair of exact segments thus
 meet every link.  Fingerprints with a common key are compared bit by bit, and
 each bucket reports a spanning forest of its links instead of all its pairs.
 
-Equal fingerprints count once, however many texts carry them.  Two unrelated
-fingerprints meet with a chance of about 1 in 20,000, so a corpus of 10^9
-different ones costs some 10^13 comparisons of 64-bit words.
+Equal fingerprints count once, however many texts carry them.  Buckets grow with the
+corpus, since a pair of codewords tells only 2^24 of them apart.  Large buckets are
+therefore split again where they lie, by the codewords of the third segment and,
+for three errors there, by the exact first two segments.  This takes no further shuffle
+and leaves about one in 150 of their comparisons.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ HASH_SEED = 42
 GENERATOR = 0b101011100011
 #: Buckets up to this size are compared by shifting whole batches, larger ones point by point.
 SMALL_BUCKET = 64
+#: Buckets beyond this size are first split by the third segment.
+SPLIT_BUCKET = 2048
 
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -134,15 +138,30 @@ def _forest(bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(members or [left]), np.concatenate(roots or [left])
 
 
-def bucket_links(keys: np.ndarray, bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked rows in whole buckets (equal adjacent keys): each member and a root of its bucket."""
-    bits = bits.view(np.uint64)  # bit counts of signed numbers would be those of their magnitude
+def _split_links(bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within one very large bucket, found in smaller ones by the third segment."""
+    codewords = np.concatenate([codeword_keys(bits[at:at + 4096] & 0x3FFFF) for at in range(0, len(bits), 4096)])
+    keys = np.concatenate([codewords, (1 << 60 | bits >> 18 & 0x3FFFFFFFFFFF)[:, None]], axis=1)
+    rows, places = np.nonzero(keys >= 0)
+    keys = keys[rows, places]
+    order = np.argsort(keys, kind="stable")
+    rows = rows[order]
+    members, roots = bucket_links(keys[order], bits[rows], most, split=False)
+    return rows[members], rows[roots]
+
+
+def bucket_links(keys: np.ndarray, bits: np.ndarray, most: int, split: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of linked rows in whole buckets (equal adjacent keys): each member and a root of its bucket.
+
+    With ``split``, members of very large buckets may have a root in each of its parts.
+    """
+    signed, bits = bits, bits.view(np.uint64)  # bit counts of signed numbers would be those of their magnitude
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     sizes = np.diff(np.concatenate((starts, [len(keys)])))
     members, roots = [], []
     for k in np.flatnonzero(sizes > SMALL_BUCKET):
         part = slice(starts[k], starts[k] + sizes[k])
-        member, root = _forest(bits[part], most)
+        member, root = (_split_links(signed[part], most) if split and sizes[k] > SPLIT_BUCKET else _forest(bits[part], most))
         members.append(member + starts[k])
         roots.append(root + starts[k])
     size_of = np.repeat(sizes, sizes)
@@ -177,7 +196,7 @@ def fingerprint_links(nodes: DataFrame, most: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``most`` (up to 3) bits apart.
 
     ``nodes(node, bits)`` holds each fingerprint once.  The links connect the
-    same nodes as all close pairs would, with at most one link per member and bucket.
+    same nodes as all close pairs would, with a few links per member and bucket at most.
     """
     if not 0 <= most <= 3:
         raise ValueError("the Golay keys find fingerprints at most three bits apart")

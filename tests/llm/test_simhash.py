@@ -77,6 +77,27 @@ def test_large_buckets_are_connected_without_all_pairs():
     assert len(members) == len(set(members.tolist())) == len(bits) - 1 and set(roots.tolist()) == {0}
 
 
+def test_very_large_buckets_lose_no_link(monkeypatch):
+    rng = np.random.default_rng(3)
+    start = rng.integers(-2**63, 2**63 - 1, 300)
+    flips = np.bitwise_or.reduce(1 << rng.integers(0, 64, (300, 6, 3)), axis=2)
+    flips[:, :3] &= 0x3FFFF  # many pairs differ in the third segment alone
+    bits = np.unique(np.concatenate([start, (start[:, None] ^ flips).ravel()]))
+    groups = []
+    for limit in (10, len(bits)):
+        monkeypatch.setattr(simhash, "SPLIT_BUCKET", limit)
+        members, roots = simhash.bucket_links(np.zeros(len(bits), np.int64), bits, 3)
+        least = list(range(len(bits)))
+        for _ in range(len(bits)):
+            before = list(least)
+            for a, b in zip(members.tolist(), roots.tolist()):
+                least[a] = least[b] = min(least[a], least[b])
+            if least == before:
+                break
+        groups.append(least)
+    assert groups[0] == groups[1] and len(set(groups[0])) < len(bits) - 300
+
+
 def test_the_highest_bit_counts_as_one():
     bits = np.array([5, 5 - 2**63, 5 - 2**63 + 8 + 16 + 32], np.int64)
     for keys in (np.zeros(3, np.int64), np.array([1, 1, 1])):
