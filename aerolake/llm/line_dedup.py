@@ -14,8 +14,8 @@ run, so it is enough to look these stretches up, and the union of those with an
 copy is the union of all maximal repeated runs.  The first copy of a run stays.
 
 Everything is built from DataFrame functions.  Only line hashes and positions are
-shuffled for the search, ranks are minima that combine before the shuffle, and
-lines that occur once drop out at the start.
+shuffled for the search, ranks are minima that combine before the shuffle, copies of
+very common lines are spread over all tasks, and lines that occur once drop out at the start.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from aerolake.llm.tables import documents, stored
 
 MIN_WORDS = 50
+#: A key is common if it has more than one in this many of all lines; at most twice as many keys are.
+COMMON_KEYS = 100_000
 WORD = r"[^\x20\t-\r]+"
 ID = ["doc_id", "text_key"]
 
@@ -62,10 +64,26 @@ def line_sequence(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                                 (F.col("last_full") + shift).alias("last_full")), "line-sequence")
 
 
-def _ranked(runs: DataFrame, key: list[str]) -> DataFrame:
+def _with_first(runs: DataFrame, key: list[str], position: str, limit: int) -> DataFrame:
+    """``runs`` whose ``key`` occurs more than once, with the ``first`` position of that key.
+
+    Keys of more than ``limit`` runs are few: their first positions are broadcast, and their runs are
+    spread over all tasks by position, so that no task takes all copies of a very common line.
+    """
+    firsts = runs.groupBy(*key).agg(F.min(position).alias("first"), F.count("*").alias("n")).where("n > 1")
+    common = firsts.where(F.col("n") > limit).select(*key, F.col("first").alias("common_first"))
+    rare = firsts.where(F.col("n") <= limit).select(*(F.col(k).alias(f"rare_{k}") for k in key), "first")
+    is_rare = F.col("common_first").isNull()
+    lookup = [F.when(is_rare, F.col(key[0])).otherwise(F.col(position)), *(F.when(is_rare, F.col(k)) for k in key[1:])]
+    matches = [value == F.col(f"rare_{k}") for value, k in zip(lookup, key)]
+    return (runs.join(F.broadcast(common), key, "left").join(rare, matches, "left")
+            .withColumn("first", F.coalesce("common_first", "first")).where("first IS NOT NULL")
+            .select(*runs.columns, "first"))
+
+
+def _ranked(runs: DataFrame, key: list[str], limit: int) -> DataFrame:
     """``(position, rank)`` of the runs whose ``key`` occurs more than once; the rank is the first position."""
-    ranks = runs.groupBy(*key).agg(F.min("position").alias("rank"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return runs.join(ranks, key).select("position", "rank")
+    return _with_first(runs, key, "position", limit).select("position", F.col("first").alias("rank"))
 
 
 def repeated_stretches(sequence: DataFrame) -> DataFrame:
@@ -73,7 +91,9 @@ def repeated_stretches(sequence: DataFrame) -> DataFrame:
     starts = sequence.where("next_full IS NOT NULL").select(F.col("position").alias("start"), F.col("next_full").alias("end"))
     ends = sequence.where("last_full IS NOT NULL").select(F.col("last_full").alias("start"), F.col("position").alias("end"))
     level = F.floor(F.log2(F.col("end") - F.col("start"))).cast("int")
-    ranks = stored(_ranked(sequence.where("hash IS NOT NULL"), ["hash", "check"]), "ranks-1")
+    limit = sequence.count() // COMMON_KEYS
+    lines = sequence.where("hash IS NOT NULL").select("position", "hash", "check")
+    ranks = stored(_ranked(lines, ["hash", "check"], limit), "ranks-1")
     # Only stretches between repeated lines can repeat.
     once = ranks.select("position")
     stretches = stored(starts.union(ends).distinct()
@@ -88,13 +108,12 @@ def repeated_stretches(sequence: DataFrame) -> DataFrame:
             half = size // 2
             ahead = ranks.select((F.col("position") - half).alias("position"), F.col("rank").alias("next_rank"))
             pairs = ranks.withColumnRenamed("rank", "first_rank").join(ahead, "position")
-            ranks = stored(_ranked(pairs, ["first_rank", "next_rank"]), f"ranks-{size}")
+            ranks = stored(_ranked(pairs, ["first_rank", "next_rank"], limit), f"ranks-{size}")
         runs = (stretches.where(F.col("level") == k)
                 .join(ranks.select(F.col("position").alias("start"), F.col("rank").alias("head")), "start")
                 .join(ranks.select((F.col("position") + size).alias("end"), F.col("rank").alias("tail")), "end")
                 .select("start", "end", "head", "tail", (F.col("end") - F.col("start")).alias("size")))
-        first = runs.groupBy("head", "tail", "size").agg(F.min("start").alias("first"))
-        later = runs.join(first, ["head", "tail", "size"]).where("first < start").select("start", "end")
+        later = _with_first(runs, ["head", "tail", "size"], "start", limit).where("first < start").select("start", "end")
         found = later if found is None else found.union(later)
     return found if found is not None else stretches.select("start", "end")
 

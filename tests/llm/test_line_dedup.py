@@ -30,8 +30,9 @@ def plain(rows, min_words):
     return left
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_matches_plain_search(spark, seed):
+@pytest.mark.parametrize(("seed", "common_keys"), [(0, 100_000), (1, 20), (2, 1)])
+def test_matches_plain_search(spark, monkeypatch, seed, common_keys):
+    monkeypatch.setattr(line_dedup, "COMMON_KEYS", common_keys)  # all, some or no lines count as common
     rng = random.Random(seed)
     lines = ["", "a", "b c", "d e f", "é g h i", "j k l m n o p q", "r  s", "\t"]
     rows = [(rng.randrange(-50, 50) * 3 + 1, "\n".join(rng.choices(lines, k=rng.randrange(1, 12)))) for _ in range(40)]
