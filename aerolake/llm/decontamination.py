@@ -14,13 +14,17 @@ document, and the other way round.  A changed word at a sentence start that fits
 replacement discounts only the windows that hold it.  Numbers and units may change freely, since new values
 often coincide.  A document contains an item when its
 consistent runs cover at least 80 % of the item's windows.
+
+Common phrases occur in many items and documents.  A document with 80 % of an item's windows has at
+least one of any set that holds more than 20 % of them, so only the item's rarest windows
+are used to find its documents.  The other windows are compared in these documents alone.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.tables import documents, stored
@@ -172,6 +176,23 @@ CHANGES = """filter(zip_with(slots, doc_slots, (ours, theirs) -> struct(shiftrig
 CLASH = "(a.ours = b.ours) <> (a.theirs = b.theirs)"
 
 
+def rarest_windows(items: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """``(item_id, template)`` of the windows of which every document that contains the item has at least one.
+
+    These are the places with the fewest matches in ``found``: just more than an item may lack, of all its
+    places and again of those with enough literal words beside their names.
+    """
+    counts = found.groupBy("template").agg(F.count("*").alias("n"))
+    places = (items.join(counts, "template", "left")
+              .groupBy("item_id", "place").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"), F.max("free").alias("free"),
+                                               F.collect_set("template").alias("templates")))
+    item, free = Window.partitionBy("item_id"), Window.partitionBy("item_id", "free")
+    spare = [F.floor((1 - similarity) * F.count("*").over(w) + 1e-9) + 1 for w in (item, free)]
+    return (places.withColumn("of_all", F.row_number().over(item.orderBy("n", "place")) <= spare[0])
+            .withColumn("of_free", F.col("free") & (F.row_number().over(free.orderBy("n", "place")) <= spare[1]))
+            .where("of_all OR of_free").select("item_id", F.explode("templates").alias("template")).distinct())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, similarity, exact)``: the benchmark items that each document contains.
 
@@ -190,11 +211,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         part = templates_.where(F.pmod(F.xxhash64("template"), F.lit(blocks)) == block).toPandas()
         matches = matching_windows(docs, part["template"].to_numpy(np.int64))
         found = matches if found is None else found.union(matches)
-    found = stored(found, "matching-windows")  # few rows, and read twice below
+    found = stored(found, "matching-windows")  # few rows, and read several times below
     counts = [F.countDistinct("place"), F.countDistinct(F.when(F.col("free"), F.col("place")))]
     sizes = items.groupBy("item_id").agg(counts[0].alias("n_windows"), counts[1].alias("n_free"))
+    candidates = found.select("doc_id", "template").join(rarest_windows(items, found, similarity), "template")
+    wanted = (candidates.select("doc_id", "item_id").distinct().join(items, "item_id")
+              .select(F.col("doc_id").alias("in_doc"), "item_id", F.col("template").alias("item_template"), "place", "slots", "free"))
     pairs = (found.select("doc_id", "template", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
-             .join(items, "template")
+             .join(wanted, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("template") == F.col("item_template")))
              .select("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "place", "free",
                      F.expr(CHANGES).alias("changes")))
     runs = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "free", "changes")).alias("windows"))

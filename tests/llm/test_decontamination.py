@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from aerolake.llm import decontamination
 
 ITEM = ("Yesterday morning Anna bought 12 apples for 3 dollars at the market near the river. "
@@ -70,3 +72,17 @@ def test_common_phrases_are_no_leak(spark):
     items = spark.createDataFrame([(1, "At the end of the day")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "They met at the end of the day and went home again.")], "doc_id long, text string")
     assert decontamination.contaminated(docs, items).collect() == []
+
+
+def test_common_phrases_find_no_candidates(spark):
+    phrase = "at the end of the long day we all went home again"
+    tails = [" ".join(f"{w}{'abcdefghij'[i]}" for w in ("river", "stone", "cloud", "grass", "lamp")) for i in range(10)]
+    items = spark.createDataFrame([(i, f"{phrase} {tail}") for i, tail in enumerate(tails)], "item_id long, text string")
+    texts = [phrase] * 200 + [f"so {phrase} {tails[3]} indeed", tails[4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wanted = decontamination.benchmark_windows(items)
+    matches = decontamination.benchmark_windows(docs.withColumnRenamed("doc_id", "item_id"))
+    rarest = decontamination.rarest_windows(wanted, matches, 0.8)
+    common = decontamination.benchmark_windows(items.select("item_id", F.lit(phrase).alias("text")))
+    assert rarest.count() == 10 * 3 and rarest.join(common, "template").count() == 0
+    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()] == [(200, 3)]
