@@ -21,10 +21,10 @@ def new_folder(spark, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back."""
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder, with further writer ``options``, and read it back."""
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder, compression=compression)
+    df.write.options(**options or {}).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

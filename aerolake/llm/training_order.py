@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import tiktoken
@@ -27,6 +26,8 @@ from aerolake.llm.tables import documents, new_folder, stored
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 32_768
 KEY = 7_919
+#: Writer options of the table that holds the sequences until their number is known.
+STORED_SEQUENCES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 #: Records that are read from a shard at once.
 READ_RECORDS = 1024
 
@@ -95,22 +96,34 @@ def training_order(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKE
     """``(shard, slot, ids)``: every sequence at its slot, one partition per shard, in slot order.
 
     Written by any file format, each partition becomes one shard of equal records; ``write_shards``
-    writes them as plain bytes.  No documents give no sequences.
+    writes them as plain bytes.  Records are compressed one by one while they are shuffled.  No documents
+    give no sequences.
     """
-    sequences = stored(packed(docs, vocabulary, length), "sequences", compression="zstd")
+    sequences = stored(packed(docs, vocabulary, length), "sequences", STORED_SEQUENCES)
     parts = sequences.groupBy("part").count().toPandas().sort_values("part")  # one row per task that packed
     starts = np.zeros(int(parts["part"].max()) + 1 if len(parts) else 1, np.int64)
     starts[parts["part"]] = parts["count"].cumsum() - parts["count"]
     total = int(parts["count"].sum())
 
-    @F.pandas_udf("long")
-    def slot(part: pd.Series, number: pd.Series) -> pd.Series:
-        return pd.Series(permuted(starts[part] + number.to_numpy(), total, key))
+    record_bytes = length * id_type(read_ranks(vocabulary)).itemsize
 
-    placed = sequences.withColumn("slot", slot("part", "number"))
-    shard = F.floor(F.col("slot") / shard_sequences).cast("int")
-    return (placed.select(shard.alias("shard"), "slot", "ids")
-            .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard")).sortWithinPartitions("shard", "slot"))
+    def placed(batches):
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            slots = permuted(starts[batch["part"].to_numpy()] + batch["number"].to_numpy(), total, key)
+            small = pa.array([codec.compress(ids.as_buffer(), asbytes=True) for ids in batch["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array((slots // shard_sequences).astype(np.int32)), pa.array(slots), small],
+                                             ["shard", "slot", "ids"])
+
+    def restored(batches):
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            ids = pa.array([codec.decompress(small.as_buffer(), record_bytes, asbytes=True) for small in batch["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["shard"], batch["slot"], ids], ["shard", "slot", "ids"])
+
+    schema = "shard int, slot long, ids binary"
+    return (sequences.mapInArrow(placed, schema).repartitionById(max(1, -(-total // shard_sequences)), F.col("shard"))
+            .mapInArrow(restored, schema).sortWithinPartitions("shard", "slot"))
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:
