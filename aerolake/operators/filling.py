@@ -44,13 +44,13 @@ def filled_readings(winning: DataFrame) -> DataFrame:
     """
     hours = winning.groupBy(*STATION, "index_record_ts").agg(*greatest_texts())
     hours = hours.withColumn("at", epoch_micros(F.col("index_record_ts")))
-    station = Window.partitionBy(*STATION).orderBy("index_record_ts")
+    earlier = Window.partitionBy(*STATION).orderBy("index_record_ts").rowsBetween(Window.unboundedPreceding, -1)
+    # Later hours are the earlier ones of the reversed order.  A frame that ends at the last row would be read anew per row.
+    later = Window.partitionBy(*STATION).orderBy(F.desc("index_record_ts")).rowsBetween(Window.unboundedPreceding, -1)
     columns = [c for _, c in POLLUTANT_COLUMNS]
     known = {c: F.when(~is_missing(F.col(c)), F.struct("at", F.col(c).cast(_VALUE).alias("value"))) for c in columns}
-    before = {f"{c}_before": F.last(known[c], ignorenulls=True).over(station.rowsBetween(Window.unboundedPreceding, -1))
-              for c in columns}
-    after = {f"{c}_after": F.first(known[c], ignorenulls=True).over(station.rowsBetween(1, Window.unboundedFollowing))
-             for c in columns}
+    before = {f"{c}_before": F.last(known[c], ignorenulls=True).over(earlier) for c in columns}
+    after = {f"{c}_after": F.last(known[c], ignorenulls=True).over(later) for c in columns}
     around = hours.select("*", *(column.alias(name) for name, column in (before | after).items()))
 
     def value(c: str) -> Column:

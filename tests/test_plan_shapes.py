@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from aerolake import jobs
-from aerolake.operators import readings
+from aerolake.operators import filling, readings
 from aerolake.plans.layers import on_dates
 from aerolake.sources import tables
 
@@ -42,3 +42,9 @@ def test_unused_columns_are_not_read(spark, odd_root):
     read_schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert read_schemas and all("pollutant_min" not in schema and "pollutant_max" not in schema
                                 for schema in read_schemas)
+
+
+def test_filled_readings_read_each_station_once_per_direction(spark, odd_root):
+    lines = tables.station_readings(spark, odd_root)
+    plan = _plan(filling.filled_readings(readings.readings_latest_file(lines))).lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
