@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def test_neighbours_across_the_date_line_and_at_the_pole(spark):
     assert len(plain) > 200
 
 
+def test_outliers_among_neighbours_without_a_row_per_pair(spark):
+    # Five stations within a few km, a sixth one far away, and one without readings of the second hour.
+    texts = {"A": ("100", "10"), "B": ("10", "NA"), "C": ("20", "12"), "D": ("30", "50"), "E": ("36", None), "F": ("900", "900")}
+    rows = [{"index_record_ts": T0 + h * HOUR, "station": name, "latitude": Decimal(10 if name != "F" else 20),
+             "longitude": Decimal("70.01") + i * Decimal("0.01"), "pollutant_id": "CO", "pollutant_avg": text}
+            for i, (name, both) in enumerate(texts.items()) for h, text in enumerate(both) if text]
+    rows.append({**rows[0], "index_record_ts": T0 + HOUR, "station": "G", "pollutant_avg": "11"})
+    found = neighbours.neighbour_outliers(lines(spark, rows))
+    assert {((r.index_record_ts - T0) // HOUR, r.station, r.reading, r.neighbours, r.neighbour_median) for r in found.collect()} == {
+        (0, "A", 100, 4, 25.0), (0, "B", 10, 4, 33.0), (1, "D", 50, 3, 11.0)}
+    assert "median(" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_facts_keep_the_name_of_their_hour(spark):
     names = ["Old", "Old", "New", "Old"]
     rows = [(T0 + h * HOUR, "X", "S", "C", name, None, None, *range(7)) for h, name in enumerate(names)]
