@@ -40,7 +40,8 @@ REMEMBERED, REMEMBERED_SIZE = 400_000, 20_000_000
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Bytes of words that one query contracts.
 GROUP_BYTES = 500_000
-BATCH_BYTES = 2_000_000
+#: Bytes of text that are encoded and decoded at once.  What this takes stays with the Python worker after its task.
+BATCH_BYTES = 500_000
 #: Words have fewer than 1024 bytes here, so rank and position fit one number, whose minimum is the leftmost pair of least rank.
 #: Longer words (blobs, rulers of dashes) are cut where no token can span, and what stays long is contracted in bulk.
 LONG_WORD = 300

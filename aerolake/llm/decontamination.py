@@ -38,6 +38,8 @@ LITERAL_WORDS = 2
 SHORTEST_ITEM = 10
 #: Distinct benchmark windows that one pass over the documents looks for (8 bytes each).
 BLOCK_WINDOWS = 4_000_000
+#: Bytes of text whose windows a task holds at once; they take about sixty times as much memory.
+SEARCHED_BYTES = 200_000
 
 #: ``START`` is a capitalised word at the start of a sentence: a name or not.
 NUMBER, UNIT, NAME, START = 1, 2, 3, 4
@@ -141,7 +143,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SEARCHED_BYTES):
                 yield _window_rows(part["item_id"], "item_id", windows(Texts(part["text"])))
 
     return (benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
@@ -158,7 +160,7 @@ def matching_windows(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
         marked = np.zeros(2 ** 24, bool)
         marked[wanted & mask] = True
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SEARCHED_BYTES):
                 found = windows(Texts(part["text"]))
                 keep = np.flatnonzero(marked[found[2] & mask])
                 keep = keep[np.isin(found[2][keep], wanted)]

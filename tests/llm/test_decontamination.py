@@ -2,10 +2,12 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from aerolake.llm import decontamination
+from aerolake.llm import decontamination, words
 
 ITEM = ("Yesterday morning Anna bought 12 apples for 3 dollars at the market near the river. "
         "Later that day Anna sold 5 apples to Boris and kept the other apples for herself.")
@@ -86,3 +88,14 @@ def test_common_phrases_find_no_candidates(spark):
     common = decontamination.benchmark_windows(items.select("item_id", F.lit(phrase).alias("text")))
     assert rarest.count() == 10 * 3 and rarest.join(common, "template").count() == 0
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()] == [(200, 3)]
+
+
+def test_search_holds_the_windows_of_few_texts_at_once():
+    # Made-up text of 3 MB in a thousand documents.
+    batch = pa.record_batch({"text": pa.array([b"Some plain words about the 12 rivers of Norland. " * 60] * 1000)})
+    tracemalloc.start()
+    for part in words.slices(batch, decontamination.SEARCHED_BYTES):
+        decontamination.windows(words.Texts(part["text"]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30e6
