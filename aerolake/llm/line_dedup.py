@@ -87,7 +87,10 @@ def _ranked(runs: DataFrame, key: list[str], limit: int) -> DataFrame:
 
 
 def repeated_stretches(sequence: DataFrame) -> DataFrame:
-    """``(start, end)`` of the stretches that have an earlier copy."""
+    """``(start, end)`` of the stretches that have an earlier copy.
+
+    All lengths are looked up together, so that the plan doesn't grow with the longest stretch.
+    """
     starts = sequence.where("next_full IS NOT NULL").select(F.col("position").alias("start"), F.col("next_full").alias("end"))
     ends = sequence.where("last_full IS NOT NULL").select(F.col("last_full").alias("start"), F.col("position").alias("end"))
     level = F.floor(F.log2(F.col("end") - F.col("start"))).cast("int")
@@ -101,21 +104,21 @@ def repeated_stretches(sequence: DataFrame) -> DataFrame:
                        .join(once.select((F.col("position") + 1).alias("end")), "end", "left_semi")
                        .withColumn("level", level), "stretches")
     top = stretches.agg(F.max("level")).first()[0]
-    found = None
-    for k in range(0 if top is None else top + 1):
-        size = 2 ** k
-        if k:
-            half = size // 2
-            ahead = ranks.select((F.col("position") - half).alias("position"), F.col("rank").alias("next_rank"))
-            pairs = ranks.withColumnRenamed("rank", "first_rank").join(ahead, "position")
-            ranks = stored(_ranked(pairs, ["first_rank", "next_rank"], limit), f"ranks-{size}")
-        runs = (stretches.where(F.col("level") == k)
-                .join(ranks.select(F.col("position").alias("start"), F.col("rank").alias("head")), "start")
-                .join(ranks.select((F.col("position") + size).alias("end"), F.col("rank").alias("tail")), "end")
-                .select("start", "end", "head", "tail", (F.col("end") - F.col("start")).alias("size")))
-        later = _with_first(runs, ["head", "tail", "size"], "start", limit).where("first < start").select("start", "end")
-        found = later if found is None else found.union(later)
-    return found if found is not None else stretches.select("start", "end")
+    if top is None:
+        return stretches.select("start", "end")
+    all_ranks = ranks.withColumn("level", F.lit(0))
+    for k in range(1, top + 1):
+        half = 2 ** (k - 1)
+        ahead = ranks.select((F.col("position") - half).alias("position"), F.col("rank").alias("next_rank"))
+        pairs = ranks.withColumnRenamed("rank", "first_rank").join(ahead, "position")
+        ranks = stored(_ranked(pairs, ["first_rank", "next_rank"], limit), f"ranks-{2 * half}")
+        all_ranks = all_ranks.union(ranks.withColumn("level", F.lit(k)))
+    last = F.col("end") - F.pow(F.lit(2), "level").cast("long")
+    runs = stored(stretches.withColumn("last", last)
+                  .join(all_ranks.select(F.col("position").alias("start"), "level", F.col("rank").alias("head")), ["start", "level"])
+                  .join(all_ranks.select(F.col("position").alias("last"), "level", F.col("rank").alias("tail")), ["last", "level"])
+                  .select("start", "end", "head", "tail", (F.col("end") - F.col("start")).alias("size")), "runs")
+    return _with_first(runs, ["head", "tail", "size"], "start", limit).where("first < start").select("start", "end")
 
 
 def deleted_lines(sequence: DataFrame) -> DataFrame:

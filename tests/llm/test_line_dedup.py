@@ -65,3 +65,14 @@ def test_blank_lines_are_no_passage(spark):
     rows = [(1, "a" + "\n" * 60 + "b"), (2, "c" + "\n" * 60 + "d")]
     found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text, r.deleted_lines) for r in found) == [(*row, 0) for row in rows]
+
+
+def test_plan_does_not_grow_with_the_length_of_passages(spark):
+    joins = []
+    for n in (2, 40):
+        passage = "\n".join(f"word{i}" for i in range(n))
+        docs = spark.createDataFrame([(1, passage), (2, f"new\n{passage}")], "doc_id long, text string")
+        found = line_dedup.without_repeated_lines(docs, n)
+        joins.append(found._jdf.queryExecution().executedPlan().toString().count("Join "))
+        assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, passage), (2, "new")]
+    assert joins[0] == joins[1]
